@@ -31,7 +31,8 @@ def dense_rank_desc(df: DataFrame, ts_col: str, out_col: str, period_micros: int
     sizes = times.groupBy(PERIOD).agg(F.count(F.lit(1)).alias("_n"))
     later = Window.orderBy(F.col(PERIOD).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(PERIOD, F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_off"))
-    ranks = ranked.join(broadcast_if_small(offsets), PERIOD, "left").select(
+    offsets = broadcast_if_small(offsets.withColumnRenamed(PERIOD, "_p"))
+    ranks = ranked.join(offsets, ranked[PERIOD].eqNullSafe(offsets["_p"]), "left").select(
         "_t", (F.col("_off") + F.col("_r")).cast("long").alias(out_col)
     )
     return df.join(broadcast_if_small(ranks), df[ts_col].eqNullSafe(ranks["_t"]), "left").drop("_t")
