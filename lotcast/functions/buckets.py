@@ -32,7 +32,7 @@ def bucket_of_hour(hour: int | None, buckets=HOUR_BUCKETS, fallback: str = FALLB
 
 def hour_of_time(time_text: Column | str) -> Column:
     """Clock hour of an ``HH:mm`` text; null when it does not parse."""
-    return F.regexp_extract(_col(time_text), r"^\s*(\d{1,2}):", 1).try_cast("int")
+    return F.substring_index(_col(time_text), ":", 1).try_cast("int")
 
 
 def is_weekday(day: Column | str) -> Column:

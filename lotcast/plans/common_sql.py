@@ -45,7 +45,7 @@ final_readings AS (
            WHEN h BETWEEN 18 AND 21 THEN 'evening'
            ELSE 'night'
          END AS Hour
-  FROM (SELECT *, TRY_CAST(nullif(regexp_extract(Time, '^\s*(\d{1,2}):', 1), '') AS INTEGER) AS h FROM history)
+  FROM (SELECT *, TRY_CAST(trim(split_part(Time, ':', 1)) AS INTEGER) AS h FROM history)
 )"""
 )
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcast.operators import results
-from lotcast.operators.readings import final_readings
+from lotcast.operators.readings import final_readings, manifest_snapshots
 from lotcast.plans.common_sql import FINAL_READINGS_CTE
 from lotcast.sources.tables import FeedTables
 
 
 def _inputs(spark: SparkSession, root: str):
     t = FeedTables(spark, root)
-    return final_readings(t.lot_readings, t.snapshot_files), t.published_predictions
+    snapshots = manifest_snapshots(t.snapshot_files).where("header_ok").select("snapshot_id", "captured_at")
+    return final_readings(t.lot_readings, t.snapshot_files), t.published_predictions, snapshots
 
 
 def results_avail(spark: SparkSession, root: str) -> DataFrame:
