@@ -96,3 +96,9 @@ SELECT snapshot_id, {_SUMMARY} FROM results_history GROUP BY snapshot_id
 ERROR_BY_DEVELOPMENT_HISTORY_SQL = RESULTS_HISTORY_CTE + f"""
 SELECT Development, {_SUMMARY} FROM results_history GROUP BY Development
 """
+
+RESULTS_AVAIL_SQL = RESULTS_HISTORY_CTE + """
+SELECT CarParkID, Area, Development, AvailableLots, LotType, Agency, Date, IsWeekDay, Hour,
+       predicted_avail, prediction_error
+FROM results_avail
+"""

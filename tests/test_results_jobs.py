@@ -18,3 +18,9 @@ from tests.conftest import data_root
 def test_results_job_matches_reference_sql(spark, scale, job, sql):
     root = data_root(scale)
     assert_same(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_results_avail_matches_reference_sql(spark, scale):
+    root = data_root(scale)
+    assert_same(results.results_avail(spark, root), root, results.RESULTS_AVAIL_SQL)
