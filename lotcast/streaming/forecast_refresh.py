@@ -1,0 +1,127 @@
+"""The refresh cycle as a stream: every landed tick is stored, compared, gated and refitted.
+
+For each micro-batch of landed snapshot files:
+
+1. the batch's cleaned readings are added to the stored history (version ``b``);
+2. the batch's newest snapshot is compared with the prediction file currently
+   published, that is the version in force when it was captured;
+3. the gate is checked on the whole stored history and, if it passes and both splits
+   are non-empty, the forest is refitted and the prediction file replaced;
+   otherwise the previous publication stays in force;
+4. one status row for the tick is written (version ``b``).
+
+Run with one file per micro-batch over past landings, this replays every tick in
+order. Every write is keyed by the micro-batch id, so a repeated batch rewrites the
+same rows.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
+
+from lotcast.operators import forest, profiles
+from lotcast.operators.readings import final_readings
+from lotcast.operators.results import error_summary, newest_snapshot
+from lotcast.schemas import GRAIN
+from lotcast.sources.predictions import scan_predictions
+from lotcast.streaming import tables
+
+STATUS_SCHEMA = (
+    "snapshot_id string, captured_at timestamp, status string, sufficient boolean, n_train bigint, "
+    "n_score bigint, n_rows bigint, n_predicted bigint, sum_error bigint, mean_abs_error double"
+)
+
+
+@dataclass(frozen=True)
+class RefreshPaths:
+    """Folders of one refresh pipeline, all under a shared location."""
+
+    root: str
+
+    @property
+    def history(self) -> str:
+        return f"{self.root}/history"
+
+    @property
+    def published(self) -> str:
+        return f"{self.root}/published"
+
+    @property
+    def model(self) -> str:
+        return f"{self.root}/model"
+
+    @property
+    def status(self) -> str:
+        return f"{self.root}/status"
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/checkpoint"
+
+
+def _published(spark, path: str) -> DataFrame | None:
+    try:
+        df = scan_predictions(spark, path)
+        df.schema  # the folder exists once a tick has published
+        return df
+    except AnalysisException:
+        return None
+
+
+def refresh_tick(batch: DataFrame, batch_id: int, snapshot_files: DataFrame, paths: RefreshPaths,
+                 min_records: int, params: forest.ForestParams) -> None:
+    spark = batch.sparkSession
+    readings = final_readings(batch, snapshot_files)
+    tables.write_version(readings, paths.history, batch_id)
+    history = spark.read.parquet(paths.history).where(F.col(tables.VERSION) <= batch_id).drop(tables.VERSION)
+    newest = newest_snapshot(readings)
+    head = newest.agg(F.max("snapshot_id").alias("s"), F.max("captured_at").alias("c")).first()
+    if head["s"] is None:
+        return
+
+    published = _published(spark, paths.published)
+    if published is None:
+        compared = newest.withColumn("prediction_error", F.lit(None).cast("long"))
+    else:
+        compared = newest.join(published.select(*GRAIN, "predicted_avail"), GRAIN, "left").withColumn(
+            "prediction_error", (F.col("AvailableLots") - F.col("predicted_avail")).cast("long")
+        )
+    err = error_summary(compared.withColumn("_all", F.lit(1)), "_all").first()
+
+    outcome = forest.gated_forecast(
+        history, head["c"], min_records, params, model_path=paths.model, publish_path=paths.published
+    )
+    row = (
+        head["s"], head["c"], outcome.status, outcome.sufficient, outcome.n_train, outcome.n_score,
+        err["n_rows"], err["n_predicted"], err["sum_error"], err["mean_abs_error"],
+    )
+    tables.write_version(spark.createDataFrame([row], STATUS_SCHEMA), paths.status, batch_id)
+
+
+def start_forecast_refresh(
+    readings_stream: DataFrame,
+    snapshot_files: DataFrame,
+    paths: RefreshPaths,
+    min_records: int = profiles.DEFAULT_MIN_RECORDS,
+    params: forest.ForestParams = forest.ForestParams(),
+    available_now: bool = False,
+    processing_time: str = "10 minutes",
+) -> StreamingQuery:
+    """Start the refresh cycle over a stream of landed readings."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        refresh_tick(batch, batch_id, snapshot_files, paths, min_records, params)
+
+    writer = readings_stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(run)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def read_status(spark, paths: RefreshPaths) -> DataFrame:
+    """Every tick's status row, in capture order."""
+    return spark.read.parquet(paths.status).drop(tables.VERSION).orderBy("captured_at")

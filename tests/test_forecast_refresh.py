@@ -1,0 +1,58 @@
+"""The refresh cycle as a stream, on made-up readings with a planted profile signal."""
+
+import os
+
+from pyspark.sql import functions as F
+
+from lotcast.operators import forest
+from lotcast.schemas import DECLARED_HEADER
+from lotcast.streaming.forecast_refresh import RefreshPaths, read_status, start_forecast_refresh
+from lotcast.streaming.sources import stream_landed_readings
+from tests.fixtures import readings_frame
+from tests.test_forest import planted_rows
+
+SMALL = forest.ForestParams(num_trees=5, max_depth=5)
+
+
+def _stage(spark, rows, landing):
+    readings = readings_frame(spark, rows)
+    readings.select("snapshot_file", "CarParkID", "Area", "Development", "Location", "AvailableLots", "LotType",
+                    "Agency", "Date", "Day", "Time").repartition("snapshot_file").write.mode("append").partitionBy(
+        "snapshot_file").parquet(landing)
+    return readings.select(F.col("snapshot_file").alias("object_name")).distinct()
+
+
+def test_refresh_replays_ticks_and_carries_the_last_publication(spark, scratch_dir):
+    history = [r for r in planted_rows() if r[7] < "2024-01-28"]
+    # Three more ticks inside the same morning bucket of the last day.
+    ticks = []
+    for minute in ("09:15", "09:25", "09:35"):
+        for r in planted_rows():
+            if r[7] == "2024-01-28" and r[9] == "09:05":
+                ticks.append(r[:9] + (minute,))
+    landing = os.path.join(scratch_dir, "landing")
+    paths = RefreshPaths(os.path.join(scratch_dir, "refresh"))
+    names = _stage(spark, history, landing)
+    names = names.unionByName(_stage(spark, ticks, os.path.join(scratch_dir, "later")))
+    manifest = names.select(
+        "object_name",
+        F.lit(None).cast("timestamp").alias("tick_at"),
+        F.lit(1).alias("try_number"),
+        F.lit(None).cast("timestamp").alias("landed_at"),
+        F.lit(DECLARED_HEADER).alias("header"),
+        F.lit("text/csv").alias("content_type"),
+    )
+    start_forecast_refresh(stream_landed_readings(spark, landing), manifest, paths, 0, SMALL, available_now=True).awaitTermination()
+    for minute in ("09:15", "09:25", "09:35"):
+        _stage(spark, [t for t in ticks if t[9] == minute], landing)
+        start_forecast_refresh(
+            stream_landed_readings(spark, landing, 1), manifest, paths, 0, SMALL, available_now=True
+        ).awaitTermination()
+    status = read_status(spark, paths).collect()
+    assert len(status) == 4
+    assert [s["status"] for s in status] == [forest.TRAINED] * 4
+    # Each tick is compared with the previous tick's publication: the first tick has none,
+    # the second meets a publication for the previous night, and the last two meet the
+    # publication made for the same morning bucket.
+    assert [s["n_predicted"] for s in status] == [0, 0, 3, 3]
+    assert all(s["mean_abs_error"] is not None for s in status[2:])
