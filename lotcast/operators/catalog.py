@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from lotcast.functions import captured_at_from_name, local_clock, snapshot_id
 from lotcast.functions.clock import MICROS_PER_HOUR
-from lotcast.operators.joins import broadcast_if_small
-from lotcast.operators.readings import manifest_snapshots
 from lotcast.operators.timeline import consecutive_gaps, dense_rank_desc
 from lotcast.schemas import DECLARED_HEADER, LOCAL_OFFSET, READING_COLUMNS
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from lotcast.functions import snapshot_id, snapshot_name
 from lotcast.operators.readings import clean_readings, derive_calendar

@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from lotcast.operators import catalog
 from lotcast.operators.timeline import consecutive_gaps, dense_rank_desc, latest_at_or_before, running_sums
