@@ -74,3 +74,48 @@ SELECT count(*) AS n_rows, count(*) FILTER (WHERE istrain = 1) AS n_train,
 FROM flagged
 """
 )
+
+
+def daily_bucket_average(spark: SparkSession, root: str) -> DataFrame:
+    """Mean free lots per car park, local date and bucket: the grain the model works on."""
+    return profiles.daily_bucket_average(load_final_readings(spark, root))
+
+
+DAILY_BUCKET_AVERAGE_SQL = (
+    LABELLED_DAILY_ROWS_CTE
+    + """
+SELECT CarParkID, Area, Development, LotType, Agency, Date, IsWeekDay, Hour, DayAvgAvailableLots FROM daily
+"""
+)
+
+
+def labelled_daily_rows(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Daily rows with the holdout flag and their profile label: what the model trains and scores on."""
+    return profiles.labelled_daily_rows(load_final_readings(spark, root), as_of)
+
+
+LABELLED_DAILY_ROWS_SQL = (
+    LABELLED_DAILY_ROWS_CTE
+    + """
+SELECT CarParkID, Area, Development, LotType, Agency, Date, IsWeekDay, Hour, DayAvgAvailableLots, istrain,
+       AvgAvailableLots
+FROM labelled
+"""
+)
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Every cleaned reading of the newest snapshot; a car park missing from it is absent."""
+    from lotcast.operators.results import newest_snapshot
+
+    return newest_snapshot(load_final_readings(spark, root))
+
+
+LATEST_SNAPSHOT_SQL = (
+    FINAL_READINGS_CTE
+    + """
+SELECT snapshot_file, snapshot_id, captured_utc AT TIME ZONE 'UTC' AS captured_at, CarParkID, Area, Development,
+       Location, AvailableLots, LotType, Agency, Date, Day, Time, IsWeekDay, Hour
+FROM final_readings WHERE captured_utc = (SELECT max(captured_utc) FROM final_readings)
+"""
+)
