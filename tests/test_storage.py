@@ -116,3 +116,17 @@ def test_ingest_stream_lands_each_payload_once(spark, scratch_dir):
     back = scan_snapshot_history(spark, history)
     assert back.count() == 6
     assert back.select("snapshot_id").distinct().count() == 3
+
+
+def test_feature_sets_round_trip_by_split(spark, scratch_dir):
+    from lotcast.operators import profiles
+    from lotcast.sources.feature_sets import store_feature_sets
+    from tests.fixtures import GOLDEN_AS_OF, final_frame
+
+    labelled = profiles.labelled_daily_rows(final_frame(spark), GOLDEN_AS_OF)
+    train, scoring = store_feature_sets(labelled, os.path.join(scratch_dir, "sets"))
+    assert train.count() == 7 and scoring.count() == 4
+    cols = ["CarParkID", "Date", "Hour", "DayAvgAvailableLots", "AvgAvailableLots"]
+    assert sorted(map(tuple, scoring.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, profiles.scoring_rows(labelled).select(*cols).collect()), key=repr
+    )
