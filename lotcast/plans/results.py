@@ -77,6 +77,12 @@ results_avail AS (
 _SUMMARY = """count(*) AS n_rows, count(prediction_error) AS n_predicted,
        CAST(sum(prediction_error) AS BIGINT) AS sum_error, avg(abs(prediction_error)) AS mean_abs_error"""
 
+RESULTS_HISTORY_SQL = RESULTS_HISTORY_CTE + """
+SELECT snapshot_id, captured_utc AT TIME ZONE 'UTC' AS captured_at, CarParkID, Area, Development,
+       AvailableLots, LotType, Agency, Date, IsWeekDay, Hour, predicted_avail, prediction_error
+FROM results_history
+"""
+
 ERROR_BY_DEVELOPMENT_SQL = RESULTS_HISTORY_CTE + f"""
 SELECT Development, {_SUMMARY} FROM results_avail GROUP BY Development
 """

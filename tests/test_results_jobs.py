@@ -13,6 +13,7 @@ from tests.conftest import data_root
         (results.least_error_developments, results.LEAST_ERROR_DEVELOPMENTS_SQL),
         (results.error_by_snapshot, results.ERROR_BY_SNAPSHOT_SQL),
         (results.error_by_development_history, results.ERROR_BY_DEVELOPMENT_HISTORY_SQL),
+        (results.results_history, results.RESULTS_HISTORY_SQL),
     ],
 )
 def test_results_job_matches_reference_sql(spark, scale, job, sql):
