@@ -6,8 +6,9 @@ midnight), so once the watermark passes a day its state is dropped. Readings tha
 arrive later than the allowed lateness are dropped by the stream; the batch daily
 table stays the authoritative record.
 
-Sums and counts per (local day, grain) are upserted, and a daily mean is their total
-over the days a grain spans: a reading stamped just before midnight but captured just
+Sums and counts per (local day, grain) are upserted into a table split by local day,
+so a batch rewrites only the days it touched, and a daily mean is their total over the
+days a grain spans: a reading stamped just before midnight but captured just
 after it lands in the next window, and still counts towards its own date's mean.
 """
 
@@ -22,7 +23,9 @@ from lotcast.operators.readings import final_readings
 from lotcast.schemas import GRAIN, LOCAL_OFFSET
 from lotcast.streaming import tables
 
-KEYS = ["day_start", *GRAIN]
+# The part of the stored table: the local day's start as epoch microseconds.
+DAY = "day_us"
+KEYS = [DAY, "day_start", *GRAIN]
 
 
 def local_day_window(offset: str = LOCAL_OFFSET):
@@ -46,10 +49,16 @@ def start_bucket_average(
     sums = final.groupBy(local_day_window(offset).alias("day"), *GRAIN).agg(
         F.sum("AvailableLots").alias("lots_sum"), F.count("AvailableLots").alias("lots_n")
     )
-    sums = sums.select(F.col("day.start").alias("day_start"), *GRAIN, "lots_sum", "lots_n")
+    sums = sums.select(
+        F.unix_micros("day.start").alias(DAY), F.col("day.start").alias("day_start"), *GRAIN, "lots_sum", "lots_n"
+    )
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert(batch, KEYS, table_path, batch_id)
+        batch = batch.persist()
+        try:
+            tables.upsert_parts(batch, KEYS, DAY, table_path, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(upsert_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -58,7 +67,7 @@ def start_bucket_average(
 
 def read_daily_average(spark: SparkSession, table_path: str) -> DataFrame:
     """The daily table as the stream has built it: one mean per grain."""
-    stored = tables.read_table(spark, table_path)
+    stored = tables.latest_parts(spark, table_path, DAY)
     return stored.groupBy(*GRAIN).agg(
         (F.sum("lots_sum") / F.sum("lots_n")).alias("DayAvgAvailableLots")
     )
