@@ -58,7 +58,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     found = personal_data.find_personal_data(_table(spark, root, "documents").select("doc_id", "text"))
     base = ("email", "ip", "card", "phone")
     write = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in base]
     digest = F.sha2(write(F.filter("spans", lambda s: s["kind"].isin(*base))), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), write(F.col("spans")).alias("spans"))
 
