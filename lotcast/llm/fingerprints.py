@@ -18,7 +18,7 @@ from lotcast.llm.personal_data import bind
 from lotcast.llm.storage import store
 
 # Longest paragraph; longer lines count as several.
-PARAGRAPH_CHARS = 1024
+PARAGRAPH_CHARS = 256
 HASHES, WIDTH = 4, 8
 # Differences that one table is expected to give back, and its rounds of peeling.
 CAPACITY, ROUNDS = 8, 8

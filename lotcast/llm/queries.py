@@ -81,17 +81,18 @@ def token_digests(spark: SparkSession, root: str, vocabulary_folder: str | None
 def version_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, and how alike they are."""
     versions = store(splice_next(_table(spark, root, "documents")))
-
-    def compared(other: str, name: str) -> DataFrame:
-        pairs = versions.select("doc_id", "n_chars", "edited_sha256", F.col("own").alias("a"), F.col(other).alias("b"))
-        return differing_paragraphs(pairs).withColumn(name, likeness())
-
-    near_edited = compared("edited", "near_edited").select(
+    others = F.explode(F.array(*[F.struct(F.lit(c).alias("with"), F.col(c).alias("b")) for c in ("edited", "following")]))
+    pairs = versions.select("doc_id", F.col("own").alias("a"), others.alias("other")).select("doc_id", "a", "other.*")
+    likenesses = differing_paragraphs(pairs).groupBy("doc_id").agg(
+        F.max(F.when(F.col("with") == "edited", likeness())).alias("near_edited"),
+        F.max(F.when(F.col("with") == "following", likeness())).alias("near_next"),
+    )
+    return versions.join(likenesses, "doc_id").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        fingerprint(F.col("a")).alias("fingerprint"),
-        fingerprint(F.col("b")).alias("edited_fingerprint"),
+        fingerprint(F.col("own")).alias("fingerprint"),
+        fingerprint(F.col("edited")).alias("edited_fingerprint"),
         "near_edited",
+        "near_next",
     )
-    return near_edited.join(compared("following", "near_next").select("doc_id", "near_next"), "doc_id")
