@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SEVERAL_SPACES = re.compile(r"(\s\s+\S*)")
 # Runs and pieces whose ids each worker keeps at most, and the longest one worth keeping.
-KEPT_RUNS, KEPT_LENGTH = 500_000, 64
+KEPT_RUNS, KEPT_LENGTH = 200_000, 64
 PUNCTUATION = (".", ",", ";", ":", "!", "?", ")")
 DECODE_TOKENS = 1 << 18
 
