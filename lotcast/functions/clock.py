@@ -74,11 +74,11 @@ def local_clock(ts: Column | str, offset: str = LOCAL_OFFSET) -> LocalClock:
     )
 
 
-def snapshot_name(ts: Column | str, offset: str = LOCAL_OFFSET) -> Column:
+def snapshot_name(ts: Column | str, offset: str = LOCAL_OFFSET, prefix: str = SNAPSHOT_PREFIX) -> Column:
     """File name a capture at ``ts`` is landed under: local ``dd:MM:yyyy_HH:mm:ss``."""
     clock = local_clock(ts, offset)
     return F.concat(
-        F.lit(SNAPSHOT_PREFIX),
+        F.lit(prefix),
         F.date_format(clock.date, "dd:MM:yyyy"),
         F.format_string("_%02d:%02d:%02d", clock.hour, clock.minute, clock.second),
         F.lit(".csv"),

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcast.operators import feed
+from lotcast.session import shared_dir
 from lotcast.sources.tables import FeedTables
 
 
-def validate_feed_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every stored answer: usable, or the reason it is quarantined."""
+def validate_feed_responses(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Outcome of every stored answer: usable, or the reason it is quarantined.
+
+    The answers that are not usable are written with their reasons to ``quarantine_path``,
+    by default a new folder under the cluster's shared one.
+    """
+    path = quarantine_path or f"{shared_dir(spark)}/quarantine/{uuid.uuid4().hex}"
+    quarantine_feed_responses(spark, root, path)
     return feed.classify_feed_responses(FeedTables(spark, root).feed_responses)
 
 

@@ -50,7 +50,7 @@ FALLBACK_BUCKET = "night"
 BUCKET_NAMES = [name for _, _, name in HOUR_BUCKETS]
 
 # File names of landed snapshots: prefix, local capture time, suffix.
-SNAPSHOT_PREFIX = "carpark_data_"
+SNAPSHOT_PREFIX = "snapshot_data_"
 SNAPSHOT_TIME_FORMAT = "dd:MM:yyyy_HH:mm:ss"
 SNAPSHOT_NAME_PATTERN = r"_data_(.+)\.csv$"
 

@@ -27,12 +27,13 @@ def build_session(app_name: str = "lotcast", master: str | None = None, conf: di
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints and written intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``; jobs never fall back to a machine-local
-    temporary folder, because an executor lost mid-job must find its inputs again.
+    It is the cluster's ``spark.checkpoint.dir``, or a folder in the warehouse where that is
+    unset. Jobs never use a machine-local temporary folder, because an executor lost
+    mid-job must find its inputs again.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate"
     return path.rstrip("/")

@@ -42,8 +42,8 @@ def test_snapshot_name_round_trip(spark):
     local_midnight = dt.datetime(2024, 2, 1, 0, 0, 5, tzinfo=dt.timezone(dt.timedelta(hours=8)))
     df = spark.createDataFrame([(local_midnight,)], "ts timestamp")
     row = df.select(snapshot_name("ts").alias("n")).withColumn("back", captured_at_from_name("n")).first()
-    assert row["n"] == "carpark_data_01:02:2024_00:00:05.csv"
-    names = spark.createDataFrame([("carpark_data_31:02:2024_00:00:05.csv",), ("notes.txt",), (None,)], "n string")
+    assert row["n"] == "snapshot_data_01:02:2024_00:00:05.csv"
+    names = spark.createDataFrame([("snapshot_data_31:02:2024_00:00:05.csv",), ("notes.txt",), (None,)], "n string")
     assert [r[0] for r in names.select(captured_at_from_name("n")).collect()] == [None, None, None]
     check = df.select(F.unix_micros("ts")).first()[0]
     assert spark.createDataFrame([(row["n"],)], "n string").select(F.unix_micros(captured_at_from_name("n"))).first()[0] == check

@@ -87,7 +87,7 @@ def test_feed_answers_are_classified_and_only_usable_ones_flattened(spark):
     assert readings.count() == 4
     row = readings.where(F.col("CarParkID") == "007").first()
     assert (row["AvailableLots"], row["Date"], row["Day"], row["Time"], row["Area"]) == (41, "2024-01-08", 0, "09:10", "")
-    assert row["snapshot_file"] == "carpark_data_08:01:2024_09:10:00.csv"
+    assert row["snapshot_file"] == "snapshot_data_08:01:2024_09:10:00.csv"
 
 
 def test_payload_without_list_fails_and_empty_list_yields_nothing(spark, scratch_dir):

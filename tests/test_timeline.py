@@ -84,7 +84,7 @@ def test_out_of_order_landings_match_all_pairs(spark):
         delay = dt.timedelta(seconds=rnd.choice([5, 30, 600, 3600 * 5, 3600 * 30]))
         if i % 17 == 0:
             delay = -dt.timedelta(hours=3)  # landing stamped before capture
-        name = "carpark_data_" + captured.astimezone(local).strftime("%d:%m:%Y_%H:%M:%S") + ".csv"
+        name = "snapshot_data_" + captured.astimezone(local).strftime("%d:%m:%Y_%H:%M:%S") + ".csv"
         rows.append((name, captured.replace(microsecond=0), captured + delay))
     df = spark.createDataFrame([(n, l) for n, _, l in rows], "object_name string, landed_at timestamp")
     got = {r["object_name"]: r["overtaken_by"] for r in catalog.out_of_order_landings(df).collect()}
