@@ -82,7 +82,7 @@ def distance_within(item: str, text: str, most: int) -> tuple[int, int]:
         masks[char] = masks.get(char, 0) | (1 << i)
     full, top = (1 << size) - 1, 1 << (size - 1)
     plus, minus, score = full, 0, size
-    best, end = most + 1, 0
+    best, end = min(size, most + 1), 0
     for i, char in enumerate(text):
         equal = masks.get(char, 0)
         vertical = equal | minus

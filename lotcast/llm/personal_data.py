@@ -163,7 +163,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     proposed = documents.select(carried, F.coalesce("text", F.lit("")).alias("text"))
     proposed = proposed.select("row", *[_proposed(kind).alias(kind.name) for kind in KINDS])
     per_kind = [F.coalesce(_spans(kind), F.array().cast(SPAN_TYPE)) for kind in KINDS]
-    return proposed.select("row.*", F.array_sort(F.concat(*per_kind)).alias("spans"))
+    return proposed.select("row", F.array_sort(F.concat(*per_kind)).alias("spans")).select("row.*", "spans")
 
 
 SPAN_TYPE = "array<struct<start:int,rank:int,kind:string,end:int,score:double>>"

@@ -21,6 +21,9 @@ from lotcast.llm.text_blocks import hash_words, text_blocks
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
 PASSES = 50
+# A labeller calls at most this share of good texts bad. Without the bound, defects that
+# only one labeller sees would count as its mistakes.
+FALSE_ALARMS = 0.02
 THRESHOLD = 0.5
 
 
@@ -89,12 +92,14 @@ def estimate_posteriors(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     good = np.where((patterns == BAD).any(axis=1), 0.1, 0.9)
     for _ in range(PASSES):
         likelihood = []
-        for share in (1 - good, good):
+        for most_wrong, share in ((1.0, 1 - good), (FALSE_ALARMS, good)):
             weight = share * counts
             total = np.full(len(counts), np.log((weight.sum() + 1) / (counts.sum() + 2)))
             for votes in patterns.T:
                 rates = np.bincount(votes, weight, 3) + 0.5
-                total += np.log(rates / rates.sum())[votes]
+                rates /= rates.sum()
+                rates[BAD] = min(rates[BAD], most_wrong)
+                total += np.log(rates)[votes]
             likelihood.append(total)
         good = 1 / (1 + np.exp(np.clip(likelihood[0] - likelihood[1], -35, 35)))
     return good
