@@ -21,9 +21,9 @@ from lotcast.llm.text_blocks import hash_words, text_blocks
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
 PASSES = 50
-# A labeller calls at most this share of good texts bad. Without the bound, defects that
+# A labeller calls at most about this share of good texts bad. Without the bound, defects that
 # only one labeller sees would count as its mistakes.
-FALSE_ALARMS = 0.02
+FALSE_ALARMS = 0.005
 THRESHOLD = 0.5
 
 
@@ -89,7 +89,7 @@ def estimate_posteriors(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     Then each labeller's vote rates in good and bad texts and the probabilities that
     follow from them are estimated in turn.
     """
-    good = np.where((patterns == BAD).any(axis=1), 0.1, 0.9)
+    good = np.where((patterns == BAD).any(axis=1), 0.01, 0.99)
     for _ in range(PASSES):
         likelihood = []
         for most_wrong, share in ((1.0, 1 - good), (FALSE_ALARMS, good)):
