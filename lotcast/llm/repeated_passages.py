@@ -22,7 +22,8 @@ from lotcast.llm.text_blocks import Block, mix, prefix_hashes, text_blocks
 
 LENGTH, GRAM = 100, 32
 POSITION_BITS = np.uint64(22)
-# Bytes of suffix text that a task puts in order at once, unless one key alone holds more.
+# Bytes of suffix text that a task puts in order at once, unless one key alone holds more
+# in segments that all differ.
 SORT_BYTES = 2 << 20
 
 
@@ -128,18 +129,35 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs = batch.column("doc_id").take(pa.array(owner[first]))
         return pa.record_batch([docs, pa.array(at[first]), pa.array(at[last] + LENGTH)], names=["doc_id", "start", "end"])
 
+    def columns(batch: pa.RecordBatch, rows: np.ndarray) -> pa.RecordBatch:
+        starts = batch.column("start").to_numpy()[rows]
+        ends = starts + batch.column("size").to_numpy()[rows] - 1 + LENGTH
+        return pa.record_batch([batch.column("doc_id").take(pa.array(rows)), pa.array(starts), pa.array(ends)], names=["doc_id", "start", "end"])
+
+    def gather() -> tuple[pa.RecordBatch, pa.RecordBatch]:
+        """The first of all equal segments held, and the spans of the others, which repeat whole."""
+        whole = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        codes = whole.column("segment").dictionary_encode().indices.to_numpy()
+        firsts = np.sort(np.unique(codes, return_index=True)[1])
+        return whole.take(pa.array(firsts)), columns(whole, np.setdiff1d(np.arange(len(codes)), firsts))
+
     for batch in batches:
+        if not batch.num_rows:
+            continue
         held.append(batch)
         if sum(b.column("segment").nbytes for b in held) < SORT_BYTES:
             continue
-        whole = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        whole, copies = gather()
+        yield copies
         keys = whole.column("key").to_numpy()
         complete = int(np.flatnonzero(keys != keys[-1])[-1]) + 1 if (keys != keys[-1]).any() else 0
         if complete:
             yield resolve(whole.slice(0, complete))
-        held = [whole.slice(complete)]
-    if held and sum(b.num_rows for b in held):
-        yield resolve(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
+        held = [whole.take(pa.array(np.arange(complete, len(keys))))]
+    if held:
+        whole, copies = gather()
+        yield copies
+        yield resolve(whole)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
