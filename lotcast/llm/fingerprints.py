@@ -119,14 +119,23 @@ def fingerprint(digests: Column) -> Column:
     return F.array_join(written, "-")
 
 
+def _share_out(tables: DataFrame, bits: str) -> DataFrame:
+    """One row for each value of the next ``bits`` hash bits, with the digests that have it."""
+    shares = tables.withColumn("bits", F.expr(bits)).withColumn("share", F.explode(F.expr("sequence(0L, shiftleft(1L, bits) - 1)")))
+    own = lambda d: F.expr("shiftleft(1L, bits) - 1").bitwiseAND(F.call_function("shiftrightunsigned", d, F.col("used"))) == F.col("share")
+    sides = [F.filter(F.col(side), own).alias(side) for side in ("a", "b")]
+    return shares.select("pair", "more", *sides, (F.col("used") + F.col("bits")).alias("used"))
+
+
 def _split_further(tables: DataFrame) -> DataFrame:
-    """Share the digests of each table that stayed full among as many as they could need."""
+    """Share the digests of each table that stayed full among as many as they could need.
+
+    Every share looks through all digests it is taken from, so they are shared out in two
+    steps: a long text with ``n`` digests then takes about ``n ** 1.5`` looks, not ``n ** 2``.
+    """
     needed = F.ceil(F.log2((F.size("a") + F.size("b")) / F.lit(CAPACITY)))
     wider = tables.withColumn("more", F.greatest(needed, F.lit(1)).cast("int"))
-    shares = wider.withColumn("share", F.explode(F.expr("sequence(0L, shiftleft(1L, more) - 1)")))
-    own = lambda d: F.expr("shiftleft(1L, more) - 1").bitwiseAND(F.call_function("shiftrightunsigned", d, F.col("used"))) == F.col("share")
-    halves = [F.filter(F.col(side), own).alias(side) for side in ("a", "b")]
-    return shares.repartition("pair", "share").select("pair", *halves, (F.col("used") + F.col("more")).alias("used"))
+    return _share_out(_share_out(wider, "cast(more - more div 2 as int)"), "cast(more div 2 as int)").select("pair", "a", "b", "used")
 
 
 def differing_paragraphs(pairs: DataFrame) -> DataFrame:
