@@ -1,15 +1,13 @@
-"""Daily bucket means kept current as snapshots land, with bounded state.
+"""Daily bucket means kept current as snapshots land, without state in the stream.
 
-Grouping on the daily grain alone would keep state for every day forever. The stream
-also groups by the local day of the capture (a one-day window aligned to local
-midnight), so once the watermark passes a day its state is dropped. Readings that
-arrive later than the allowed lateness are dropped by the stream; the batch daily
-table stays the authoritative record.
+Each micro-batch adds its own sums and counts per (local day of the capture, grain) to a
+table split by local day, so it rewrites only the days it touched. The totals live in
+that table: the stream keeps no state that could grow, and needs no watermark, so a
+reading counts however late it lands.
 
-Sums and counts per (local day, grain) are upserted into a table split by local day,
-so a batch rewrites only the days it touched, and a daily mean is their total over the
-days a grain spans: a reading stamped just before midnight but captured just
-after it lands in the next window, and still counts towards its own date's mean.
+A daily mean is the total over the days a grain spans: a reading stamped just before
+midnight but captured just after it lands in the next day's part, and still counts
+towards its own date's mean.
 """
 
 from __future__ import annotations
@@ -39,28 +37,26 @@ def start_bucket_average(
     snapshot_files: DataFrame,
     table_path: str,
     checkpoint_path: str,
-    lateness: str = "2 days",
     available_now: bool = False,
     processing_time: str = "10 minutes",
     offset: str = LOCAL_OFFSET,
 ) -> StreamingQuery:
     """Start the query; ``available_now`` processes what has landed and then stops."""
-    final = final_readings(readings_stream, snapshot_files).withWatermark("captured_at", lateness)
-    sums = final.groupBy(local_day_window(offset).alias("day"), *GRAIN).agg(
-        F.sum("AvailableLots").alias("lots_sum"), F.count("AvailableLots").alias("lots_n")
-    )
-    sums = sums.select(
-        F.unix_micros("day.start").alias(DAY), F.col("day.start").alias("day_start"), *GRAIN, "lots_sum", "lots_n"
-    )
+    final = final_readings(readings_stream, snapshot_files)
 
-    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy(local_day_window(offset).alias("day"), *GRAIN).agg(
+            F.sum("AvailableLots").alias("lots_sum"), F.count("AvailableLots").alias("lots_n")
+        )
+        sums = sums.select(
+            F.unix_micros("day.start").alias(DAY), F.col("day.start").alias("day_start"), *GRAIN, "lots_sum", "lots_n"
+        ).persist()
         try:
-            tables.upsert_parts(batch, KEYS, DAY, table_path, batch_id)
+            tables.add_to_parts(sums, KEYS, DAY, table_path, batch_id)
         finally:
-            batch.unpersist()
+            sums.unpersist()
 
-    writer = sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(upsert_batch)
+    writer = final.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
