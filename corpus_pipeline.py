@@ -27,8 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
-    groups = near_duplicates.group_documents(docs).where("doc_id = group_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "semi").select(*docs.columns)
+    return near_duplicates.keep_one_of_each(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -197,6 +197,19 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
     return groups.select(F.col("node").alias("digest"), F.col("component").alias("group"))
 
 
+def keep_one_of_each(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``documents`` with one row of each group of near copies: the smallest ``doc_id``, null last.
+
+    Rows are told apart by a key of their own, so null and repeated ids are rows like others.
+    """
+    keyed = store(documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")))
+    groups = near_duplicate_groups(keyed.select("row.text"), similarity)
+    named = keyed.select("key", "row.doc_id", text_digest(F.col("row.text")).alias("digest")).join(groups, "digest", "left")
+    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
+    first = named.groupBy(F.coalesce("group", "digest").alias("group")).agg(F.min(rank).alias("first"))
+    return keyed.join(first.select("first.key"), "key", "semi").select("row.*")
+
+
 def group_documents(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``documents`` with ``group_id``, the smallest ``doc_id`` among the near copies of each.
 

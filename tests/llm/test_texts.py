@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from lotcast.llm import decontamination, near_duplicates, repeated_passages
 from lotcast.llm.components import connected_components
 from lotcast.llm.text_blocks import hash_words, text_blocks
@@ -72,6 +73,15 @@ def test_groups_hold_all_similar_texts(spark):
     assert got == dict(enumerate(group))
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(10)
+    a, b, c, d = (prose(rng, 100) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b + " end"), (5, c), (5, c), (5, d), (3, c + " end")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    got = [tuple(r) for r in kept.collect()]
+    assert len(got) == 4 and {(None, a), (5, d), (3, c + " end")} < set(got)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.group_documents(documents(spark, ["a"]).limit(0)).count() == 0
 
