@@ -2,7 +2,7 @@
 
 Everything runs as DataFrame functions. ``regexp_extract_all`` returns the matches of a
 pattern and ``split`` the text between them, so the lengths of both, added up, give every
-match's place, and the end of the text before a match is its context.
+match's place, and the last of them before a match are its context.
 """
 
 from __future__ import annotations
@@ -16,12 +16,38 @@ from pyspark.sql import functions as F
 # Length of one step of the running totals that place the matches of a text.
 STEP = 128
 CONTEXT_CHARS = 40
+# Matches of a kind with context are at least so long; it bounds how many stand within one context.
+LEAST_MATCH = 11
 BASE_SCORE, CONTEXT_SCORE, CHECKSUM_SCORE = 0.4, 0.3, 0.4
 MIN_SCORE = 0.7
 
 OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?|(?<=0))"
 LETTER_VALUES = {chr(ord("A") + i): str(10 + i) for i in range(26)}
 
+# Countries by the length of their account numbers, without spaces.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def iban_pattern() -> str:
+    """Account numbers in groups of four, as long as their country has them.
+
+    A fixed length keeps a capital word after the number out of it. Countries without a
+    known length take the longest run of groups.
+    """
+    parts = []
+    for length, countries in IBAN_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        end = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        parts.append(rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{end}")
+    known = "|".join(IBAN_LENGTHS.values())
+    parts.append(rf"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}+(?:\x20?[A-Z0-9]{{1,3}})?+")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(parts)})(?![A-Za-z0-9])"
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -51,7 +77,7 @@ KINDS = [
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
+        iban_pattern(),
         "",
         certain=False,
         context="iban|account|konto|compte|cuenta|bank",
@@ -130,11 +156,17 @@ def _spans(kind: Kind) -> Column:
     matches, between = F.col(f"{kind.name}.matches"), F.col(f"{kind.name}.between")
     # Text and match lengths alternate; a match starts after all earlier ones and the text before it.
     sizes = F.transform(matches, lambda match, i: F.length(match) + F.length(between[i]))
-    placed = F.arrays_zip(matches.alias("match"), between.alias("before"), running_totals(sizes).alias("offset"))
+    zipped = F.arrays_zip(matches.alias("match"), between.alias("before"), running_totals(sizes).alias("offset"))
+
+    def text_before(placed: Column, x: Column, i: Column) -> Column:
+        # Earlier matches can stand within the context, and the word that counts before them.
+        first = F.greatest(i - CONTEXT_CHARS // LEAST_MATCH - 1, F.lit(0))
+        earlier = F.transform(F.slice(placed, first + 1, i - first), lambda y: F.concat(F.right(y["before"], F.lit(CONTEXT_CHARS)), y["match"]))
+        return F.right(F.concat(F.array_join(earlier, ""), F.right(x["before"], F.lit(CONTEXT_CHARS))), F.lit(CONTEXT_CHARS))
 
-    def span(x: Column) -> Column:
+    def span(placed: Column, x: Column, i: Column) -> Column:
         valid, by_checksum = checked(kind.name, x["match"])
-        context = F.lower(F.right(x["before"], F.lit(CONTEXT_CHARS))).rlike(kind.context) if kind.context else F.lit(False)
+        context = F.lower(text_before(placed, x, i)).rlike(kind.context) if kind.context else F.lit(False)
         score = F.lit(BASE_SCORE + by_checksum * CHECKSUM_SCORE) + F.when(context, CONTEXT_SCORE).otherwise(0.0)
         start = x["offset"] + F.length(x["before"])
         return F.struct(
@@ -145,7 +177,7 @@ def _spans(kind: Kind) -> Column:
             F.when(valid, F.lit(1.0) if kind.certain else score).otherwise(0.0).alias("score"),
         )
 
-    spans = F.transform(F.slice(placed, 1, F.size(matches)), span)
+    spans = bind(F.slice(zipped, 1, F.size(matches)), lambda placed: F.transform(placed, lambda x, i: span(placed, x, i)))
     return F.filter(spans, lambda s: s["score"] >= MIN_SCORE)
 
 

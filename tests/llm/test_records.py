@@ -56,6 +56,15 @@ def test_account_numbers_need_a_checksum_and_national_ids_context(spark):
     assert [[s["kind"] for s in r["spans"] if s["kind"] not in PATTERNS] for r in found] == [["iban"], [], ["national_id"], []]
 
 
+def test_context_and_length_hold_beside_other_matches(spark):
+    # Made-up numbers; the account numbers are well-known examples.
+    texts = ["SSN 078-05-1120, 219-09-9999", "ssn" + " 078-05-1120" * 5, "ES91 2100 0418 4502 0005 1332 BIC CAIXESBB", "NO93 8601 1117 947 OSLO"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.find_personal_data(rows).orderBy("doc_id").collect()
+    spans = [[(s["start"], s["end"]) for s in r["spans"] if s["kind"] not in PATTERNS] for r in found]
+    assert spans == [[(4, 15), (17, 28)], [(4, 15), (16, 27), (28, 39), (40, 51)], [(0, 29)], [(0, 18)]]
+
+
 def test_tokens_equal_the_library_and_decode_back(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng = random.Random(1)
