@@ -80,14 +80,15 @@ def token_digests(spark: SparkSession, root: str, vocabulary_folder: str | None
 
 def version_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, and how alike they are."""
-    versions = store(splice_next(_table(spark, root, "documents")))
+    # Ids can be null or repeat, so each row has a key, stored with it.
+    versions = store(splice_next(_table(spark, root, "documents")).withColumn("row", F.monotonically_increasing_id()))
     others = F.explode(F.array(*[F.struct(F.lit(c).alias("with"), F.col(c).alias("b")) for c in ("edited", "following")]))
-    pairs = versions.select("doc_id", F.col("own").alias("a"), others.alias("other")).select("doc_id", "a", "other.*")
-    likenesses = differing_paragraphs(pairs).groupBy("doc_id").agg(
+    pairs = versions.select("row", F.col("own").alias("a"), others.alias("other")).select("row", "a", "other.*")
+    likenesses = differing_paragraphs(pairs).groupBy("row").agg(
         F.max(F.when(F.col("with") == "edited", likeness())).alias("near_edited"),
         F.max(F.when(F.col("with") == "following", likeness())).alias("near_next"),
     )
-    return versions.join(likenesses, "doc_id").select(
+    return versions.join(likenesses, "row").select(
         "doc_id",
         "n_chars",
         "edited_sha256",

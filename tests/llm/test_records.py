@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lotcast.llm import bpe, fingerprints, fixity, personal_data, quality, sharding, toxicity, versions
+from lotcast.llm import bpe, fingerprints, fixity, personal_data, quality, queries, sharding, toxicity, versions
 
 # Made-up personal data.
 PARTS = ["a@b.co", "_x@d.ef", "@", ".", "1.2.3.4", "255.0.0.256", "0001.2.3.004", "+49 (0)30 123456-7", "-", "9", " é", "😀"]
@@ -108,6 +108,13 @@ def test_next_document_ends_the_edited_text(spark):
     assert {r[0]: r["edited_sha256"] for r in got.collect()} == {r[0]: r[1] for r in digests.collect()}
 
 
+def test_fingerprints_keep_rows_with_null_and_repeated_ids(spark, scratch_dir):
+    rows = [(None, "a\nb"), (None, "c\nd"), (4, "e\nf"), (4, "same\ntext"), (3, "e\nf")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    got = queries.version_fingerprints(spark, scratch_dir).select("doc_id", "near_next").collect()
+    assert sorted(map(tuple, got), key=str) == [(3, 0.0), (4, 0.0), (4, 1.0), (None, 0.0), (None, 0.0)]
+
+
 def test_shards_stay_below_their_limit(spark):
     rows = [(i, "x" * (i % 90)) for i in range(3000)] + [(7, "same" * 10)] * 500 + [(None, None), (9999, "y" * 5000)]
     shards = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 2000)
