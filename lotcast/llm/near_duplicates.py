@@ -3,8 +3,9 @@
 A text is the multiset of its five-word shingles. BagMinHash draws, for every shingle,
 random points in time from Poisson processes laid over its weight range; a signature
 keeps the earliest point in each place. Two texts agree in a place with a probability
-equal to their weighted Jaccard similarity. Texts that agree in a band of places are
-compared exactly.
+equal to their weighted Jaccard similarity. Texts that agree with others in a band of
+places are candidates; groups grow around central ones first, and an exact search by
+rare shingles then joins whatever candidates are left apart.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ BANDS, BAND_ROWS = 16, 4
 PLACES = BANDS * BAND_ROWS
 # Central texts that the first round elects in each bucket, and their growth per round.
 SEATS, SEAT_GROWTH = 4, 4
+# Entries of the table that tells frequent shingles from rare ones.
+FREQUENCY_SLOTS = 1 << 20
 # Bits of a shingle's hash; the bits above hold the row, so that one sort groups both.
 HASH_BITS = np.uint64(44)
 
@@ -148,15 +151,59 @@ def verify(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     ).select("a", "b")
 
 
+def rare_shingles(sets: pa.Array, counts: np.ndarray, similarity: float) -> pa.Array:
+    """The rarest shingles of every set, so many that two similar sets have one in common.
+
+    Sets that reach ``similarity`` share at least that part of each. If all sets are sorted
+    alike, the shingles before that part cannot all be missing from the other set.
+    """
+    sizes = np.diff(sets.offsets.to_numpy()).astype(np.int64)
+    values = sets.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    values = values[np.lexsort((values, counts[values % FREQUENCY_SLOTS], rows))]
+    place = np.arange(len(values)) - (np.cumsum(sizes) - sizes)[rows]
+    first = np.minimum(sizes - np.ceil(similarity * sizes - 1e-6).astype(np.int64) + 1, sizes)
+    offsets = np.concatenate([[0], np.cumsum(first)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[place < first[rows]]))
+
+
+def link_groups(links: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All links of ``sets`` between texts that ``links`` leave in different groups.
+
+    Texts of one group are never paired, so a large group costs one comparison for each of
+    its texts and each text outside that shares a rare shingle with it.
+    """
+    slot = F.pmod("shingle", F.lit(FREQUENCY_SLOTS)).alias("slot")
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(slot).agg(F.count("*").alias("n")).toArrow()
+    counts = np.zeros(FREQUENCY_SLOTS, np.int64)
+    counts[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(column: pa.Array) -> pa.Array:
+        return rare_shingles(column, shared.value, similarity)
+
+    groups = connected_components(links).withColumnRenamed("node", "digest")
+    rare = sets.select("digest", F.size("shingles").alias("size"), F.arrow_udf(rarest, "array<int>")("shingles").alias("rare"))
+    rare = rare.join(groups, "digest", "left").withColumn("group", F.coalesce("component", "digest"))
+    places = store(rare.select("digest", "size", "group", F.explode("rare").alias("shingle")))
+    between = places.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    places = store(places.join(between.select("shingle"), "shingle", "semi"))
+    of_a, of_b = (places.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("group", "digest", "size")]) for side in "ab")
+    meeting = of_a.select("shingle", "group_a").distinct().join(of_b.select("shingle", "group_b").distinct(), "shingle")
+    pairs = meeting.where("group_a < group_b").join(of_a, ["shingle", "group_a"]).join(of_b, ["shingle", "group_b"])
+    pairs = pairs.where(F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b"))
+    return store(verify(pairs.select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct(), sets, similarity))
+
+
 def link_buckets(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Verified links that join the similar texts of every bucket (``band, key, digest``).
+    """Verified links that join all similar texts in the buckets (``band, key, digest``).
 
     Pairing all members of a bucket would grow with the square of a group of near copies.
     Instead each bucket elects up to ``SEATS`` central texts, those whose other buckets are
     fullest, and every member is compared with them. Members that match one leave the
     bucket; the others elect again among themselves, more each time, until no bucket has
-    two members left or a round finds no link. Texts close to each other but not to a centre also share
-    smaller buckets of their own, where one of them is elected at once.
+    two members left or a round finds no link. Similar texts that no round has compared are
+    then found by their rare shingles.
     """
     bucket = ["band", "key"]
     sizes = members.groupBy(bucket).agg(F.count("*").alias("size")).where("size > 1")
@@ -172,7 +219,7 @@ def link_buckets(members: DataFrame, sets: DataFrame, similarity: float) -> Data
         found = store(verify(pairs, sets, similarity))
         links = found if links is None else links.union(found)
         if found.isEmpty():
-            return links
+            return links.union(link_groups(links, sets, similarity))
         both = found.union(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
         settled = facing.join(both, ["a", "b"], "semi").unionByName(facing.where("a = b"))
         settled = settled.select(*bucket, F.col("b").alias("digest")).distinct()

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lotcast.llm import decontamination, near_duplicates, repeated_passages
@@ -73,6 +74,19 @@ def test_groups_hold_all_similar_texts(spark):
     assert got == dict(enumerate(group))
 
 
+def test_a_full_bucket_loses_no_link(spark):
+    # The highest digests are elected first: here unrelated texts, and one that only 1 resembles.
+    sets = {0: range(20, 120), 1: range(10, 110), 2: range(500, 600), 3: range(505, 605), 99: range(100)}
+    for chain in (True, False):
+        chosen = {i: list(s) for i, s in sets.items() if chain or i in (2, 3)}
+        chosen |= {i: list(range(i * 1000, i * 1000 + 100)) for i in range(10, 90)}
+        table = spark.createDataFrame([(bytes([i]), s) for i, s in chosen.items()], "digest binary, shingles array<int>")
+        bucket = table.select(F.lit(0).alias("band"), F.lit(0).alias("key"), "digest")
+        links = connected_components(near_duplicates.link_buckets(bucket, table, 0.8)).collect()
+        want = {2: 2, 3: 2} | ({0: 0, 1: 0, 99: 0} if chain else {})
+        assert {r["node"][0]: r["component"][0] for r in links} == want
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rng = random.Random(10)
     a, b, c, d = (prose(rng, 100) for _ in range(4))
