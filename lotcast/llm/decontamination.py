@@ -7,6 +7,8 @@ mostly equal outputs, so edit distance becomes Hamming distance. Here the symbol
 words. Windows start at words picked by their hash, in items and documents
 alike, and reach over a short item's length; repeated samples of the outputs' places serve as keys. Places
 where a document shares a key with an item are compared with it character by character.
+A walk can leave a short item for the text after it, so short items are also looked up by
+runs of their words.
 """
 
 from __future__ import annotations
@@ -18,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotcast.llm.text_blocks import hash_words, text_blocks
+from lotcast.llm.text_blocks import BASE, hash_words, text_blocks
 
 SIMILARITY = 0.8
 # Every run of so many words has at least one that starts a window.
 ANCHOR_RUN = 6
 # Steps of the walk, samples of its outputs, and places in each sample.
 STEPS, SAMPLES, SAMPLED = 24, 12, 5
+# Items with fewer words can end before a window does.
+SHORT_WORDS = STEPS + ANCHOR_RUN
 # Least share and number of equal outputs for which a shared key leads to a comparison of characters.
 AGREEMENT, LEAST_EQUAL = 0.4, 4
 # Benchmark text that one broadcast holds; a larger benchmark is searched in several passes.
@@ -71,6 +75,20 @@ def walk(hashes: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.n
     return starts, outputs, keys
 
 
+def run_keys(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One key for every run of ``size`` words, a power of two."""
+    step = 1
+    while step < size:
+        hashes = hashes[:-step] * np.uint64((2 * step + 1) * BASE % (1 << 64)) + hashes[step:]
+        step *= 2
+    return hashes
+
+
+def run_size(words: int) -> int:
+    """Words in the runs of a short item: one changed word leaves a run whole, from four words on."""
+    return 1 << (max(words // 2, min(words, 2)).bit_length() - 1)
+
+
 def distance_within(item: str, text: str, most: int) -> tuple[int, int]:
     """Least edit distance of ``item`` to any part of ``text``, and where that part ends.
 
@@ -119,6 +137,32 @@ class BenchmarkIndex:
         # A small table of key beginnings turns most windows away without a search.
         self.known = np.zeros(1 << 22, bool)
         self.known[self.keys >> np.uint64(42)] = True
+        self._index_runs(block, words)
+
+    def _index_runs(self, block, words) -> None:
+        """For each size of run: sorted keys of the short items, their items and places."""
+        counts, rows = np.diff(words.bounds), words.rows
+        sizes = np.array([run_size(n) if 0 < n < SHORT_WORDS else 0 for n in counts.tolist()], np.int64)
+        self.runs, self.known_runs = {}, np.zeros(1 << 22, bool)
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            keys = run_keys(words.hashes, size)
+            first = np.arange(len(keys))
+            first = first[(sizes[rows[first]] == size) & (first + size <= words.bounds[rows[first] + 1])]
+            first = first[np.argsort(keys[first], kind="stable")]
+            self.runs[size] = keys[first], rows[first], words.starts[first] - block.offsets[rows[first]]
+            self.known_runs[keys[first] >> np.uint64(42)] = True
+
+    def _short_candidates(self, block, words, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """``(row, item, place // 64)`` wherever a text has a run of a short item."""
+        for size, (known, owners, places) in self.runs.items():
+            keys = run_keys(words.hashes, size)
+            hits = np.flatnonzero(self.known_runs[keys >> np.uint64(42)])
+            low, high = np.searchsorted(known, keys[hits], "left"), np.searchsorted(known, keys[hits], "right")
+            sizes = high - low
+            entry = np.repeat(low - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+            word = np.repeat(hits, sizes)
+            begin = words.starts[word] - block.offsets[rows[word]] - places[entry]
+            yield np.stack([rows[word], owners[entry], begin // 64], axis=1)
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """``(row, item, distance, end of the passage)`` for every item found in a text."""
@@ -141,8 +185,8 @@ class BenchmarkIndex:
             word = starts[window]
             # Where the item would begin; candidates near each other are one.
             begin = words.starts[word] - block.offsets[rows[word]] - self.places[own]
-            candidates = np.unique(np.stack([rows[word], self.owners[own], begin // 64], axis=1), axis=0)
-            yield from self._verified(block, candidates)
+            candidates = [np.stack([rows[word], self.owners[own], begin // 64], axis=1), *self._short_candidates(block, words, rows)]
+            yield from self._verified(block, np.unique(np.concatenate(candidates), axis=0))
 
     def _verified(self, block, candidates: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         best: dict[tuple[int, int], tuple[int, int]] = {}

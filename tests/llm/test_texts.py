@@ -146,6 +146,15 @@ def test_least_distance_to_a_part():
         assert decontamination.distance_within(item, text, 99)[0] == min(min(row), len(item))
 
 
+def test_short_items_are_found_word_for_word():
+    rng = random.Random(11)
+    items = [prose(rng, 1 + i % 29) for i in range(290)]
+    texts = [f"{prose(rng, 90)} {item} {prose(rng, 90)}" for item in items]
+    index = decontamination.BenchmarkIndex(list(enumerate(items)), 0.8)
+    exact = {(row, item) for row, item, distance, _ in index.search(pa.array(texts)) if distance == 0}
+    assert {(i, i) for i in range(290)} <= exact
+
+
 @pytest.mark.parametrize("edits", [0, 2])
 def test_benchmark_items_are_found_in_documents(spark, edits):
     rng = random.Random(7)
