@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotcast.llm import bpe, decontamination, near_duplicates, personal_data, quality, repeated_passages, sharding, toxicity
+from lotcast.llm import bpe, common_lines, decontamination, near_duplicates, personal_data, quality, repeated_passages
+from lotcast.llm import resampling, sharding, toxicity
 from lotcast.llm.fingerprints import differing_paragraphs, fingerprint, likeness
 from lotcast.llm.storage import store
 from lotcast.llm.versions import splice_next
 from lotcast.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.json"
+# Batches into which a table's files are dealt where an operator takes documents batch by batch.
+BATCHES = 8
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -97,3 +100,16 @@ def version_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def common_line_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without lines that many documents share."""
+    files = sorted(_table(spark, root, "documents").inputFiles())
+    batches = [spark.read.parquet(*files[i::BATCHES]) for i in range(min(BATCHES, len(files)))]
+    kept = common_lines.drop_common_lines(batches)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def target_resampling(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the tenth drawn by it."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
