@@ -67,20 +67,6 @@ def vocabulary_list(vocabulary: DataFrame, limit: int = MAX_VOCABULARY) -> list[
     return [r["token"] for r in vocabulary.orderBy("position").select("token").collect()]
 
 
-def vocabulary_of_levels(levels, columns=PROFILE) -> list[str]:
-    """The tokens of ``one_hot_vocabulary`` from (column index, level text) pairs on the driver.
-
-    Levels sort as their column does in Spark: the day-type flag as an integer, text
-    by code point (the order of its UTF-8 bytes).
-    """
-    tokens = []
-    for index, name in enumerate(columns):
-        values = {level for i, level in levels if i == index and level is not None}
-        key = int if name in NUMERIC_LEVELS else str
-        tokens.extend(f"{name}={level}" for level in sorted(values, key=key)[1:])
-    return tokens
-
-
 def feature_names(vocabulary: DataFrame, mean_column: str = "DayAvgAvailableLots") -> DataFrame:
     """Ordered model inputs: the current-bucket mean, then every indicator token."""
     spark = vocabulary.sparkSession

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
@@ -20,23 +18,3 @@ def materialize(df: DataFrame) -> DataFrame:
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     stored.count()
     return stored
-
-
-def store_partitioned(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Store ``df`` so that a filter on ``columns`` reads only the matching part.
-
-    With a checkpoint folder configured, it is written there as Parquet partitioned by
-    ``columns``, in a folder of its own, and read back with its schema: a filter then
-    lists only the matching folders, and a lost executor re-reads instead of
-    recomputing. Without one, it is persisted clustered by ``columns``, so the cached
-    batches' value ranges let a filter skip the rest.
-    """
-    spark = df.sparkSession
-    root = spark.sparkContext.getCheckpointDir()
-    if root:
-        path = f"{root}/tables/{uuid.uuid4().hex}"
-        df.write.partitionBy(*columns).parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-    stored = df.repartition(*columns).sortWithinPartitions(*columns).persist(StorageLevel.MEMORY_AND_DISK)
-    stored.count()
-    return stored
