@@ -75,12 +75,6 @@ def feature_names(vocabulary: DataFrame, mean_column: str = "DayAvgAvailableLots
     return head.unionByName(tail)
 
 
-def token_array(columns=PROFILE) -> Column:
-    """Tokens of one row: ``column=value`` for every non-null profile column."""
-    tokens = [F.when(F.col(c).isNotNull(), F.concat(F.lit(c + "="), F.col(c).cast("string"))) for c in columns]
-    return F.filter(F.array(*tokens), lambda t: t.isNotNull())
-
-
 def scoring_only_levels(rows: DataFrame, columns=PROFILE) -> DataFrame:
     """Levels seen in rows to score but in no training row: values the model never learned."""
     levels = profile_levels(rows, columns)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotcast.operators import feed
 from lotcast.session import shared_dir
+from lotcast.sources.snapshots import scan_snapshot_history, write_snapshots
 from lotcast.sources.tables import FeedTables
 
 
@@ -34,6 +36,22 @@ def feed_readings(spark: SparkSession, root: str) -> DataFrame:
     return feed.feed_readings(responses, feed.classify_feed_responses(responses))
 
 
+def ingest_landing_roundtrip(spark: SparkSession, root: str, landing_path: str | None = None) -> DataFrame:
+    """Land the usable answers as header CSV snapshots, one per poll, and return what the files say.
+
+    They land in ``landing_path``, by default a new folder under the cluster's shared one. Landing
+    the same answers again adds no rows.
+    """
+    path = landing_path or f"{shared_dir(spark)}/landing/{uuid.uuid4().hex}"
+    responses = FeedTables(spark, root).feed_responses
+    usable = feed.classify_feed_responses(responses).where(F.col("outcome") == feed.OK)
+    answers = responses.join(usable.select("response_id"), "response_id", "left_semi")
+    page = F.concat_ws("-", "page_skip", F.sha2("body", 256)).alias("page")
+    write_snapshots(feed.answer_readings(answers.select("*", page), ["page"]), path)
+    landed = scan_snapshot_history(spark, path).withColumnRenamed("CarParkID", "car_park_id")
+    return landed.select("snapshot_id", *[c for c in landed.columns if c != "snapshot_id"])
+
+
 VALIDATE_FEED_RESPONSES_SQL = r"""
 WITH base AS (
   SELECT response_id, status_code, requested_at, page_skip, body,
@@ -65,3 +83,17 @@ SELECT t.response_id, t.status_code,
        CAST(c.n AS BIGINT) AS n_records, CAST(c.bad AS BIGINT) AS n_incomplete
 FROM typed t JOIN counted c USING (response_id)
 """
+
+INGEST_LANDING_ROUNDTRIP_SQL = f"""
+WITH outcomes AS ({VALIDATE_FEED_RESPONSES_SQL}),
+records AS (
+  SELECT f.requested_at, unnest(CAST(json_extract(f.body, '$.value') AS JSON[])) AS r
+  FROM feed_responses f JOIN outcomes o USING (response_id) WHERE o.outcome = 'ok'
+)
+SELECT strftime(requested_at, '%Y%m%dT%H%M%SZ') AS snapshot_id, nullif(r->>'CarParkID', '') AS car_park_id,
+       nullif(r->>'Area', '') AS Area, nullif(r->>'Development', '') AS Development, nullif(r->>'Location', '') AS Location,
+       TRY_CAST(r->>'AvailableLots' AS BIGINT) AS AvailableLots, nullif(r->>'LotType', '') AS LotType,
+       nullif(r->>'Agency', '') AS Agency, strftime(requested_at + INTERVAL 8 HOUR, '%Y-%m-%d') AS Date,
+       isodow(requested_at + INTERVAL 8 HOUR) - 1 AS Day, strftime(requested_at + INTERVAL 8 HOUR, '%H:%M') AS Time
+FROM records
+"""

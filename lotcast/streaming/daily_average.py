@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotcast.functions.clock import offset_micros
-from lotcast.operators.readings import final_readings
 from lotcast.schemas import GRAIN, LOCAL_OFFSET
 from lotcast.streaming import tables
+from lotcast.streaming.manifest import Manifest, listed_readings
 
 # The part of the stored table: the local day's start as epoch microseconds.
 DAY = "day_us"
@@ -34,7 +34,7 @@ def local_day_window(offset: str = LOCAL_OFFSET):
 
 def start_bucket_average(
     readings_stream: DataFrame,
-    snapshot_files: DataFrame,
+    manifest: Manifest,
     table_path: str,
     checkpoint_path: str,
     available_now: bool = False,
@@ -42,10 +42,11 @@ def start_bucket_average(
     offset: str = LOCAL_OFFSET,
 ) -> StreamingQuery:
     """Start the query; ``available_now`` processes what has landed and then stops."""
-    final = final_readings(readings_stream, snapshot_files)
+    waiting = f"{checkpoint_path.rstrip('/')}/waiting"
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy(local_day_window(offset).alias("day"), *GRAIN).agg(
+        final = listed_readings(batch, batch_id, manifest, waiting)
+        sums = final.groupBy(local_day_window(offset).alias("day"), *GRAIN).agg(
             F.sum("AvailableLots").alias("lots_sum"), F.count("AvailableLots").alias("lots_n")
         )
         sums = sums.select(
@@ -56,7 +57,7 @@ def start_bucket_average(
         finally:
             sums.unpersist()
 
-    writer = final.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add_batch)
+    writer = readings_stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 

@@ -10,13 +10,15 @@ rebuilds exactly the same version.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotcast.operators.readings import final_readings
 from lotcast.operators.results import ERROR, compare_with_predictions
 from lotcast.streaming import tables
+from lotcast.streaming.manifest import Manifest, listed_readings
 
 TOTALS = ["n_rows", "n_predicted", "sum_error", "abs_error"]
 
@@ -58,23 +60,27 @@ def summary_rows(totals: DataFrame, key: str = "Development") -> DataFrame:
 
 def start_error_summary(
     readings_stream: DataFrame,
-    snapshot_files: DataFrame,
-    published: DataFrame,
+    manifest: Manifest,
+    published: Callable[[], DataFrame],
     table_path: str,
     checkpoint_path: str,
     available_now: bool = False,
     processing_time: str = "10 minutes",
 ) -> StreamingQuery:
-    """Start the query; ``available_now`` processes what has landed and then stops."""
-    state_path = f"{checkpoint_path.rstrip('/')}/totals"
+    """Start the query; ``available_now`` processes what has landed and then stops.
+
+    ``manifest`` and ``published`` are called in every micro-batch, so files and predictions that
+    appear while the query runs are taken into account.
+    """
+    state_path, waiting = (f"{checkpoint_path.rstrip('/')}/{name}" for name in ("totals", "waiting"))
 
     def fold_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        results = compare_with_predictions(final_readings(batch, snapshot_files), published)
+        results = compare_with_predictions(listed_readings(batch, batch_id, manifest, waiting), published())
         delta = batch_totals(results)
-        previous = tables.latest_version(spark, state_path, before=batch_id)
+        previous = tables.previous_version(spark, state_path, batch_id)
         tables.write_version(fold_totals(previous, delta), state_path, batch_id)
-        current = tables.latest_version(spark, state_path, before=batch_id + 1)
+        current = tables.previous_version(spark, state_path, batch_id + 1)
         changed = current.join(delta.select("Development"), current["Development"].eqNullSafe(delta["Development"]), "left_semi")
         tables.upsert(summary_rows(changed), ["Development"], table_path, batch_id)
 

@@ -1,37 +1,40 @@
 """Per-bucket reading counts behind the training gate, kept current as snapshots land.
 
-The counts are a streaming aggregation whose state lives in the query's checkpoint.
-Every micro-batch emits the groups it changed, with their absolute counts, and these
-are upserted into the stored table. No watermark is set: a snapshot that lands late
-still counts, and the state holds at most one row per day type and bucket.
+Every micro-batch adds its counts to the stored ones and writes them as a version of its own.
+The table holds one row per day type and bucket; a snapshot counts however late it lands.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotcast.operators import profiles
-from lotcast.operators.readings import final_readings
 from lotcast.streaming import tables
+from lotcast.streaming.manifest import Manifest, listed_readings
 
 KEYS = ["IsWeekDay", "Hour"]
 
 
 def start_gate_counts(
     readings_stream: DataFrame,
-    snapshot_files: DataFrame,
+    manifest: Manifest,
     table_path: str,
     checkpoint_path: str,
     available_now: bool = False,
     processing_time: str = "10 minutes",
 ) -> StreamingQuery:
     """Start the query; ``available_now`` processes what has landed and then stops."""
-    counts = profiles.bucket_counts(final_readings(readings_stream, snapshot_files))
+    waiting = f"{checkpoint_path.rstrip('/')}/waiting"
 
-    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert(batch, KEYS, table_path, batch_id)
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = profiles.bucket_counts(listed_readings(batch, batch_id, manifest, waiting))
+        earlier = tables.previous_version(batch.sparkSession, table_path, batch_id)
+        if earlier is not None:
+            counts = counts.unionByName(earlier).groupBy(*KEYS).agg(F.sum("records").alias("records"))
+        tables.write_version(counts, table_path, batch_id)
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(upsert_batch)
+    writer = readings_stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

@@ -1,4 +1,4 @@
-"""Continuous ingestion: each landed feed payload becomes one stored snapshot."""
+"""Continuous ingestion: each landed feed payload becomes a page of a stored snapshot."""
 
 from __future__ import annotations
 
@@ -21,16 +21,15 @@ def start_ingest(
 ) -> StreamingQuery:
     """Flatten, stamp and store every payload as it lands.
 
-    A payload is one snapshot, and a micro-batch replaces exactly the snapshot
-    partitions it writes, so a batch that runs twice adds nothing.
+    A payload is one page of a snapshot and is known by its content. Pages of one capture that
+    arrive in different micro-batches all stay, and a payload or batch that comes twice adds nothing.
     """
-    readings = stamp_capture_time(flatten_payload(payloads), "captured_at", offset).withColumn(
-        "AvailableLots", F.col("AvailableLots").try_cast("long")
-    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_snapshots(batch, history_path)
+        pages = batch.withColumn("page", F.sha2(F.to_json("value"), 256)).dropDuplicates(["captured_at", "page"])
+        readings = stamp_capture_time(flatten_payload(pages, keep=["page"]), "captured_at", offset)
+        write_snapshots(readings.withColumn("AvailableLots", F.col("AvailableLots").try_cast("long")), history_path)
 
-    writer = readings.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(store)
+    writer = payloads.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(store)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

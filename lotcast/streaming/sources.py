@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lotcast.schemas import LOT_READINGS_SCHEMA, READING_COLUMNS, READING_SCHEMA
+from lotcast.schemas import LOT_READINGS_SCHEMA, READING_COLUMNS
 
-# Files land up to days late; none is ever too old to be read.
-MAX_FILE_AGE = "3650d"
+# No file is ever too old to be read, however late it lands.
+MAX_FILE_AGE = "1000000d"
 
 
 def stream_landed_readings(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -21,18 +20,3 @@ def stream_landed_readings(spark: SparkSession, landing_path: str, max_files_per
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_path).select("snapshot_file", *READING_COLUMNS)
-
-
-def stream_landed_csv(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed header CSV files as a stream; each file's name becomes its ``snapshot_file``."""
-    reader = (
-        spark.readStream.schema(READING_SCHEMA)
-        .option("header", "true")
-        .option("escape", '"')
-        .option("enforceSchema", "false")
-        .option("maxFileAge", MAX_FILE_AGE)
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.csv(landing_path)
-    return df.select(F.col("_metadata.file_name").alias("snapshot_file"), *READING_COLUMNS)

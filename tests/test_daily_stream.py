@@ -2,10 +2,13 @@
 
 from pyspark.sql import functions as F
 
-from lotcast.schemas import DECLARED_HEADER, READING_COLUMNS
+from lotcast.schemas import DECLARED_HEADER, GRAIN, READING_COLUMNS
+from lotcast.streaming import tables
 from lotcast.streaming.daily_average import read_daily_average, start_bucket_average
+from lotcast.streaming.error_summary import start_error_summary
+from lotcast.streaming.gate_counts import start_gate_counts
 from lotcast.streaming.sources import stream_landed_readings
-from tests.fixtures import readings_frame
+from tests.fixtures import final_frame, readings_frame
 
 
 def _reading(lots, date, time):
@@ -31,6 +34,37 @@ def test_readings_count_however_late_they_land(spark, scratch_dir):
         rows = readings_frame(spark, wave).select("snapshot_file", *READING_COLUMNS)
         rows.write.mode("append").partitionBy("snapshot_file").parquet(landing)
         stream = stream_landed_readings(spark, landing)
-        start_bucket_average(stream, manifest, table, checkpoint, available_now=True).awaitTermination()
+        start_bucket_average(stream, lambda: manifest, table, checkpoint, available_now=True).awaitTermination()
     means = {r["Date"]: r["DayAvgAvailableLots"] for r in read_daily_average(spark, table).collect()}
     assert {str(day): mean for day, mean in means.items()} == {"2024-01-01": 7, "2024-01-08": 20, "2024-06-03": 50}
+
+
+def test_files_count_once_the_manifest_lists_them(spark, scratch_dir):
+    """A file, its manifest row and a prediction for it appear while the streams are running."""
+    waves = [[_reading(10, "2024-01-08", "08:00")], [_reading(20, "2024-01-08", "09:00")], [_reading(60, "2024-01-08", "10:00")]]
+    landed = readings_frame(spark, [row for wave in waves for row in wave])
+    files = landed.select(
+        F.col("snapshot_file").alias("object_name"), *[F.col("captured_at").alias(c) for c in ("tick_at", "landed_at")],
+        F.lit(1).alias("try_number"), F.lit(DECLARED_HEADER).alias("header"),
+    )
+    predictions = final_frame(spark, waves[1]).select(
+        F.lit(1).cast("long").alias("generation"), (F.col("captured_at") - F.expr("INTERVAL 1 MINUTE")).alias("published_at"),
+        *GRAIN, F.lit(17).cast("long").alias("predicted_avail"),
+    )
+    wave_no = 0
+    # The manifest lags behind by one file, and catches up with the last one.
+    manifest = lambda: files.where(F.col("tick_at") < F.lit(f"2024-01-08 0{[0, 1, 3][wave_no]}:00:00").cast("timestamp"))
+    published = lambda: predictions.where(F.lit(wave_no > 0))
+    paths = {name: f"{scratch_dir}/{name}" for name in ("landing", "daily", "counts", "errors")}
+    for wave_no, wave in enumerate(waves):
+        readings_frame(spark, wave).select("snapshot_file", *READING_COLUMNS).write.mode("append").partitionBy("snapshot_file").parquet(paths["landing"])
+        stream = stream_landed_readings(spark, paths["landing"])
+        start_bucket_average(stream, manifest, paths["daily"], f"{scratch_dir}/a", available_now=True).awaitTermination()
+        start_gate_counts(stream, manifest, paths["counts"], f"{scratch_dir}/b", available_now=True).awaitTermination()
+        start_error_summary(stream, manifest, published, paths["errors"], f"{scratch_dir}/c", available_now=True).awaitTermination()
+        if wave_no == 1:
+            assert tables.read_table(spark, paths["counts"]).agg(F.sum("records")).first()[0] == 1
+    assert [r["DayAvgAvailableLots"] for r in read_daily_average(spark, paths["daily"]).collect()] == [30]
+    assert [tuple(r) for r in tables.read_table(spark, paths["counts"]).collect()] == [(1, "morning", 3)]
+    # All three readings have a prediction in force from 08:59 on; the first one came before it.
+    assert [tuple(r) for r in tables.read_table(spark, paths["errors"]).collect()] == [("Alpha Mall", 3, 2, 46, 23.0)]

@@ -11,6 +11,12 @@ def test_validate_feed_responses_matches_reference_sql(spark, scale):
     assert_same(feed.validate_feed_responses(spark, root), root, feed.VALIDATE_FEED_RESPONSES_SQL)
 
 
+def test_landed_answers_read_back_whole_and_land_once(spark, scratch_dir):
+    root = data_root("odd")
+    for _ in range(2):
+        assert_same(feed.ingest_landing_roundtrip(spark, root, scratch_dir), root, feed.INGEST_LANDING_ROUNDTRIP_SQL)
+
+
 def test_bad_answers_are_quarantined_and_trailing_text_is_no_json(spark, scratch_dir):
     # Made-up answers.
     good = '{"value": []}'

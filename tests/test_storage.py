@@ -1,11 +1,12 @@
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from lotcast.operators.feed import classify_feed_responses, feed_readings, flatten_payload
-from lotcast.schemas import FEED_RESPONSES_SCHEMA, PREDICTION_SCHEMA
+from lotcast.schemas import FEED_RESPONSES_SCHEMA, PREDICTION_SCHEMA, READING_SCHEMA
 from lotcast.sources.payloads import scan_payloads
 from lotcast.sources.predictions import publish_predictions, scan_predictions
 from lotcast.sources.snapshots import scan_latest_snapshot, scan_snapshot_history, write_snapshots
@@ -118,6 +119,29 @@ def test_ingest_stream_lands_each_payload_once(spark, scratch_dir):
     assert back.select("snapshot_id").distinct().count() == 3
 
 
+def test_pages_of_one_capture_may_land_apart(spark, scratch_dir):
+    landing, history = (os.path.join(scratch_dir, name) for name in ("landing", "history"))
+    os.makedirs(landing)
+    page = '{"captured_at":"2024-01-08T01:00:00Z","value":[{"CarParkID":"%s","AvailableLots":"4","LotType":"C"}]}\n'
+    for i, parks in enumerate((["001", "002"], ["003", "001", "003"])):
+        with open(os.path.join(landing, f"p{i}.json"), "w") as f:
+            f.writelines(page % park for park in parks)
+        start_ingest(stream_payloads(spark, landing), history, os.path.join(scratch_dir, "c"), available_now=True).awaitTermination()
+    assert sorted(r["CarParkID"] for r in scan_snapshot_history(spark, history).collect()) == ["001", "002", "003"]
+
+
+def test_landed_text_comes_back_character_for_character(spark, scratch_dir):
+    # Made-up names of characters that CSV files tend to lose.
+    rng = random.Random(1)
+    parts = ['"', ",", "\\", "\n", "\r", "\r\n", "\t", " ", "\u00a0", "é", "日", "0", "NA", "null", "#", '""', "\u2028", "'"]
+    text = lambda: "".join(rng.choices(parts, k=rng.randrange(1, 5)))
+    rows = [(text(), text(), text(), None, i, text(), text(), "2024-01-01", 0, "08:00") for i in range(500)]
+    landed = spark.createDataFrame(rows, READING_SCHEMA).withColumn("snapshot_id", F.lit("20240101T000000Z"))
+    write_snapshots(landed, scratch_dir)
+    back = scan_snapshot_history(spark, scratch_dir).drop("snapshot_id").orderBy("AvailableLots")
+    assert [tuple(r) for r in back.collect()] == rows
+
+
 def test_feature_sets_round_trip_by_split(spark, scratch_dir):
     from lotcast.operators import profiles
     from lotcast.sources.feature_sets import store_feature_sets
