@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -21,15 +22,20 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SEVERAL_SPACES = re.compile(r"(\s\s+\S*)")
 # Runs and pieces whose ids each worker keeps at most, and the longest one worth keeping.
-KEPT_RUNS, KEPT_LENGTH = 200_000, 64
+KEPT_RUNS, KEPT_LENGTH = 100_000, 64
+# Slots of the table that keeps which tokens fit side by side.
+PAIR_SLOTS = 1 << 18
 PUNCTUATION = (".", ",", ";", ":", "!", "?", ")")
 DECODE_TOKENS = 1 << 18
+# Rows that are encoded and decoded before they go back to Spark.
+SLICE_ROWS = 256
 
 
 def byte_letters() -> list[str]:
@@ -54,8 +60,32 @@ class Kept(dict):
         return result
 
 
-class BytePairCodec:
-    """Encoder and decoder of one vocabulary, given as the text of its JSON file."""
+class TokenTexts:
+    """Decoder of one vocabulary, given as the text of its JSON file: all tokens in one string."""
+
+    def __init__(self, definition: str):
+        parts = json.loads(definition)
+        byte_of = {letter: b for b, letter in enumerate(byte_letters())}
+        texts = {i: bytes(byte_of[c] for c in name) for name, i in parts["model"]["vocab"].items() if set(name) <= byte_of.keys()}
+        texts |= {t["id"]: t["content"].encode() for t in parts["added_tokens"]}
+        by_id = [texts.get(i, b"") for i in range(max(texts) + 1)]
+        self.token_bytes = np.frombuffer(b"".join(by_id), np.uint8)
+        self.token_offsets = np.concatenate([[0], np.cumsum([len(t) for t in by_id])])
+
+    def decode(self, packed: bytes) -> str:
+        """Text of packed ids. Bytes that are not valid UTF-8 become replacement characters."""
+        ids = np.frombuffer(packed, "<u4")
+        out = []
+        for first in range(0, len(ids), DECODE_TOKENS):
+            starts = self.token_offsets[ids[first : first + DECODE_TOKENS]]
+            sizes = self.token_offsets[ids[first : first + DECODE_TOKENS] + 1] - starts
+            shift = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+            out.append(self.token_bytes[shift + np.arange(len(shift))].tobytes())
+        return b"".join(out).decode("utf-8", "replace")
+
+
+class BytePairEncoder:
+    """Encoder of one vocabulary, given as the text of its JSON file."""
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
@@ -75,12 +105,8 @@ class BytePairCodec:
         self.added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in parts["added_tokens"]):
             raise ValueError("added tokens that take in their surroundings are not supported")
-        texts = {int(i): name.encode("latin-1") for i, name in zip(self.ids, self.names, strict=True)}
-        texts |= {i: content.encode() for content, i in self.added.items()}
-        by_id = [texts.get(i, b"") for i in range(max(texts) + 1)]
-        self.token_bytes = np.frombuffer(b"".join(by_id), np.uint8)
-        self.token_offsets = np.concatenate([[0], np.cumsum([len(t) for t in by_id])])
-        self.fits: dict[tuple[int, int], bool] = {}
+        # The last pair of tokens looked up in each slot, and whether it fits.
+        self.pairs = array("q", [-1]) * PAIR_SLOTS
         self.sizes = [len(name) for name in self.names]
         self.packed = [i.tobytes() for i in self.ids.astype("<u4")]
         self.pieces = Kept(self.encode_piece)
@@ -124,13 +150,14 @@ class BytePairCodec:
                 newest, a = a, self.parts[a][1]
             else:
                 newest, b = b + 1, self.parts[b][0]
-        self.fits[(left, right)] = fits
+        pair = left * len(self.names) + right
+        self.pairs[pair % PAIR_SLOTS] = 2 * pair + fits
         return fits
 
     def encode_piece(self, piece: str) -> bytes:
         """Packed ids of one piece."""
         raw = piece.encode().decode("latin-1")
-        sizes, shorter, fits = self.sizes, self.shorter, self.fits
+        sizes, shorter, pairs, n_tokens = self.sizes, self.shorter, self.pairs, len(self.names)
         longest = [0] * len(raw)
         for end, token in self.automaton.iter(raw):
             longest[end + 1 - sizes[token]] = token
@@ -140,9 +167,11 @@ class BytePairCodec:
         while at < len(raw):
             end = at + sizes[token]
             if end not in dead:
-                fit = last < 0 or fits.get((last, token))
-                if fit is None:
-                    fit = self.compatible(last, token)
+                fit = last < 0
+                if not fit:
+                    pair = last * n_tokens + token
+                    known = pairs[pair % PAIR_SLOTS]
+                    fit = known & 1 if known >> 1 == pair else self.compatible(last, token)
                 if fit:
                     tokens.append(token)
                     at, last = end, token
@@ -195,21 +224,15 @@ class BytePairCodec:
     def encode_run(self, run: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, PIECES.findall(run)))
 
-    def decode(self, packed: bytes) -> str:
-        """Text of packed ids. Bytes that are not valid UTF-8 become replacement characters."""
-        ids = np.frombuffer(packed, "<u4")
-        out = []
-        for first in range(0, len(ids), DECODE_TOKENS):
-            starts = self.token_offsets[ids[first : first + DECODE_TOKENS]]
-            sizes = self.token_offsets[ids[first : first + DECODE_TOKENS] + 1] - starts
-            shift = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-            out.append(self.token_bytes[shift + np.arange(len(shift))].tobytes())
-        return b"".join(out).decode("utf-8", "replace")
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> BytePairEncoder:
+    return BytePairEncoder(definition)
 
-@lru_cache(maxsize=2)
-def _codec(definition: str) -> BytePairCodec:
-    return BytePairCodec(definition)
+
+@lru_cache(maxsize=1)
+def _token_texts(definition: str) -> TokenTexts:
+    return TokenTexts(definition)
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Broadcast:
@@ -221,20 +244,40 @@ def encode(text: Column, vocabulary: Broadcast) -> Column:
     """Ids of every whole text, packed as little-endian 32-bit integers. Null texts count as empty."""
 
     def pack(texts: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary.value)
-        return pa.array([codec.encode(t.as_py()) for t in texts], pa.binary())
+        encoder = _encoder(vocabulary.value)
+        return pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.binary())
 
-    return F.arrow_udf(pack, "binary")(F.coalesce(text, F.lit("")))
+    return F.arrow_udf(pack, "binary")(text)
 
 
 def decode(packed: Column, vocabulary: Broadcast) -> Column:
     """Texts of packed ids; null ids count as none."""
 
     def unpack(values: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary.value)
-        return pa.array([codec.decode(v.as_py()) for v in values], pa.string())
+        texts = _token_texts(vocabulary.value)
+        return pa.array([texts.decode(v.as_py() or b"") for v in values], pa.string())
+
+    return F.arrow_udf(unpack, "string")(packed)
+
+
+def encode_and_decode(documents: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """``documents`` with the packed ids of ``text`` as ``ids``, and in ``text`` what they decode to.
+
+    One worker does both for a few rows at a time, so that it holds neither a whole batch of
+    results nor, beside a second worker, the vocabulary twice. Null texts count as empty.
+    """
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, texts = _encoder(vocabulary.value), _token_texts(vocabulary.value)
+        for batch in batches:
+            for first in range(0, len(batch), SLICE_ROWS):
+                rows = batch.slice(first, SLICE_ROWS)
+                ids = [encoder.encode(text or "") for text in rows["text"].to_pylist()]
+                decoded = pa.array(map(texts.decode, ids), pa.string())
+                rows = rows.set_column(rows.schema.get_field_index("text"), "text", decoded)
+                yield rows.append_column("ids", pa.array(ids, pa.binary()))
 
-    return F.arrow_udf(unpack, "string")(F.coalesce(packed, F.lit(b"")))
+    return documents.mapInArrow(convert, T.StructType([*documents.schema.fields, T.StructField("ids", T.BinaryType())]))
 
 
 def token_count(packed: Column) -> Column:

@@ -71,13 +71,11 @@ def token_digests(spark: SparkSession, root: str, vocabulary_folder: str | None
     """Token count and digests of the ids and of the decoded text of every document."""
     folder = vocabulary_folder or os.environ["TOKENIZER_DIR"]
     vocabulary = bpe.load_vocabulary(spark, os.path.join(folder, VOCABULARY))
-    encoded = _table(spark, root, "documents").select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode(F.col("ids"), vocabulary))
-    return decoded.select(
+    return bpe.encode_and_decode(_table(spark, root, "documents").select("doc_id", "text"), vocabulary).select(
         "doc_id",
         bpe.token_count(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

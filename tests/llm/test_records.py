@@ -1,5 +1,6 @@
 """Personal data, tokens, fingerprints, shards, scores and fixity on small made-up rows."""
 
+import hashlib
 import os
 import random
 import re
@@ -165,3 +166,18 @@ def test_audit_names_every_damaged_record(spark):
     assert {r["finding"] for r in fixity.audit(other, records).collect()} == {"damaged", "extra"}
     assert fixity.audit(records, records).count() == 0
     assert fixity.audit(records.limit(0), records.limit(0)).count() == 0
+
+
+def test_token_digests_equal_those_of_the_tokenizers_library(spark, scratch_dir):
+    # Made-up texts; one names an added token.
+    texts = [None, "", "Ünï code\n\n  two  spaces 123", "a\0b\r\n\t", "日本語 😀" * 40, "<|endoftext|> after", "word " * 3000]
+    rows = [(i, text, "x") for i, text in enumerate(texts)] + [(None, texts[2], "x"), (2, texts[2], "x")]
+    spark.createDataFrame(rows, "doc_id long, text string, ids string").write.parquet(f"{scratch_dir}/documents.parquet")
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY))
+    want = []
+    for i, text, _ in rows:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        digests = [hashlib.sha256(data).hexdigest() for data in (np.array(ids, "<u4").tobytes(), decoded.encode())]
+        want.append((i, len(ids), *digests))
+    assert sorted(map(tuple, queries.token_digests(spark, scratch_dir).collect()), key=repr) == sorted(want, key=repr)
