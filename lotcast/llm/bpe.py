@@ -29,9 +29,9 @@ from pyspark.sql import types as T
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SEVERAL_SPACES = re.compile(r"(\s\s+\S*)")
 # Runs and pieces whose ids each worker keeps at most, and the longest one worth keeping.
-KEPT_RUNS, KEPT_LENGTH = 100_000, 64
+KEPT_RUNS, KEPT_LENGTH = 400_000, 64
 # Slots of the table that keeps which tokens fit side by side.
-PAIR_SLOTS = 1 << 18
+PAIR_SLOTS = 1 << 20
 PUNCTUATION = (".", ",", ";", ":", "!", "?", ")")
 DECODE_TOKENS = 1 << 18
 # Rows that are encoded and decoded before they go back to Spark.
