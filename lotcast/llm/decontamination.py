@@ -251,4 +251,5 @@ def _search_block(texts: DataFrame, items: list[tuple[int, str]], similarity: fl
                 names=["doc_id", "item_id", "distance", "similarity"],
             )
 
-    return texts.mapInArrow(search, "doc_id long, item_id long, distance long, similarity double")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(search, f"doc_id {kind}, item_id long, distance long, similarity double")
