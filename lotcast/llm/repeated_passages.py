@@ -93,11 +93,11 @@ def repeated_windows(segments: list[bytes], sizes: np.ndarray) -> np.ndarray:
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch.column("text_hash").to_numpy()
+        texts = batch.column("row").to_numpy()
         for block in text_blocks(batch.column("text")):
             rows, begins, sizes, keys = window_runs(block)
             run = (begins << 24) | np.minimum(sizes, (1 << 24) - 1)
-            yield pa.record_batch([pa.array(keys), pa.array(texts[rows + block.first]), pa.array(run)], names=["key", "text_hash", "run"])
+            yield pa.record_batch([pa.array(keys), pa.array(texts[rows + block.first]), pa.array(run)], names=["key", "row", "run"])
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,9 +108,10 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places = runs.field("run").to_numpy()
             begins, sizes = places >> 24, places & ((1 << 24) - 1)
             cut = [text[b : b + n + LENGTH - 1] for b, n in zip(begins.tolist(), sizes.tolist(), strict=True)]
+            owner = [pa.repeat(batch.column(c)[i], len(cut)) for c in ("doc_id", "row")]
             yield pa.record_batch(
-                [runs.field("key"), pa.repeat(batch.column("doc_id")[i], len(cut)), pa.array(begins), pa.array(sizes), pa.array(cut, pa.binary())],
-                names=["key", "doc_id", "start", "size", "segment"],
+                [runs.field("key"), *owner, pa.array(begins), pa.array(sizes), pa.array(cut, pa.binary())],
+                names=["key", "doc_id", "row", "start", "size", "segment"],
             )
 
 
@@ -126,13 +127,13 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner, at = owner[repeated], at[repeated]
         first = np.append(True, (owner[1:] != owner[:-1]) | (at[1:] != at[:-1] + 1))[: len(at)]
         last = np.append(first[1:], True)[: len(at)]
-        docs = batch.column("doc_id").take(pa.array(owner[first]))
-        return pa.record_batch([docs, pa.array(at[first]), pa.array(at[last] + LENGTH)], names=["doc_id", "start", "end"])
+        texts = batch.column("row").take(pa.array(owner[first]))
+        return pa.record_batch([texts, pa.array(at[first]), pa.array(at[last] + LENGTH)], names=["row", "start", "end"])
 
     def columns(batch: pa.RecordBatch, rows: np.ndarray) -> pa.RecordBatch:
         starts = batch.column("start").to_numpy()[rows]
         ends = starts + batch.column("size").to_numpy()[rows] - 1 + LENGTH
-        return pa.record_batch([batch.column("doc_id").take(pa.array(rows)), pa.array(starts), pa.array(ends)], names=["doc_id", "start", "end"])
+        return pa.record_batch([batch.column("row").take(pa.array(rows)), pa.array(starts), pa.array(ends)], names=["row", "start", "end"])
 
     def gather() -> tuple[pa.RecordBatch, pa.RecordBatch]:
         """The first of all equal segments held, and the spans of the others, which repeat whole."""
@@ -188,36 +189,31 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     Columns: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs),
     ``kept_sha256`` and ``kept`` (the remaining bytes). "Earlier" is a smaller ``doc_id``, or
-    an earlier start in the same document. A null text counts as empty. Ids must be
-    unique for exact results; of rows that share an id and a text, all count as the first.
+    an earlier start in the same document. A null text counts as empty. Rows without an id come
+    last; among rows that share an id, or have none, one counts as the earlier. An empty table
+    gives no rows.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    firsts = texts.select("text_hash", "doc_id").groupBy("text_hash").agg(F.min("doc_id").alias("first_id"))
-
-    runs = texts.select("text_hash", "text").mapInArrow(_runs, "key long, text_hash long, run long")
-    whole, place = Window.partitionBy("key"), F.struct("text_hash", "run")
-    placed = runs.select(
-        "*",
-        F.lag(place).over(whole.orderBy("text_hash", "run")).alias("before"),
-        F.min(place).over(whole).alias("lowest"),
-        F.max(place).over(whole).alias("highest"),
+    # Texts are dealt out by row once; all that follows reads them from there.
+    row = F.monotonically_increasing_id().alias("row")
+    texts = documents.select(row, "doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition("row")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
+    firsts = texts.groupBy(F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest")).agg(F.min(order).alias("first"))
+    firsts = firsts.select("first.row")
+
+    # Copies of a whole text go as a whole; only the first of them is searched. A semi join would
+    # move below the exchange of the texts, which then served this step alone.
+    runs = texts.join(firsts.hint("shuffle_hash"), "row").mapInArrow(_runs, "key long, row long, run long")
+    met = runs.withColumn("met", F.count("*").over(Window.partitionBy("key"))).where("met > 1")
+    per_text = met.groupBy("row").agg(F.collect_list(F.struct("key", "run")).alias("runs"))
+    segments = texts.join(per_text.hint("shuffle_hash"), "row").mapInArrow(
+        _segments, "key long, doc_id long, row long, start long, size long, segment binary"
     )
-    # Copies of a whole text repeat a run in the same place; one of them stands for all.
-    repeated = placed.where((F.col("lowest") != F.col("highest")) & ~F.col("before").eqNullSafe(place))
+    ordered = segments.repartition("key").sortWithinPartitions("key", F.isnull("doc_id"), "doc_id", "row", "start")
+    spans = ordered.mapInArrow(_spans, "row long, start long, end long")
+    spans = spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
-    per_text = repeated.groupBy("text_hash").agg(F.collect_list(F.struct("key", "run")).alias("runs"))
-    chosen = per_text.join(firsts, "text_hash").select(F.col("first_id").alias("doc_id"), "runs")
-    segments = texts.select("doc_id", "text").join(chosen, "doc_id").mapInArrow(
-        _segments, "key long, doc_id long, start long, size long, segment binary"
-    )
-    ordered = segments.repartition("key").sortWithinPartitions("key", "doc_id", "start")
-    spans = ordered.mapInArrow(_spans, "doc_id long, start long, end long")
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-
-    copies = texts.select("doc_id", "text_hash").join(firsts, "text_hash").where("doc_id > first_id").select("doc_id", F.lit(True).alias("copied"))
-    removed = spans.join(copies, "doc_id", "full")
-    marked = texts.select("doc_id", "text").join(removed, "doc_id", "left").select("doc_id", "text", F.coalesce("copied", F.lit(False)).alias("copied"), "spans")
+    removed = firsts.withColumn("copied", F.lit(False)).join(spans, "row", "left")
+    marked = texts.join(removed.hint("shuffle_hash"), "row", "left").withColumn("copied", F.coalesce("copied", F.lit(True)))
     return marked.mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

@@ -133,6 +133,16 @@ def test_repeated_passages_match_a_direct_search(spark):
     assert {r[0]: tuple(r[1:5]) for r in got} == removed_directly(texts)
 
 
+def test_repeats_among_rows_with_shared_or_missing_ids(spark):
+    rng = random.Random(12)
+    passage, clean = prose(rng, 60), prose(rng, 60)
+    rows = [(7, clean), (7, "so " + passage), (None, passage + " end"), (None, clean), (9, passage)]
+    got = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    removed = sorted((r["doc_id"] is None, r["n_bytes"], r["n_removed"]) for r in got)
+    p, c = len(passage), len(clean)
+    assert removed == sorted([(False, c, 0), (False, p + 3, 0), (True, p + 4, p), (True, c, c), (False, p, p)])
+
+
 def test_least_distance_to_a_part():
     rng = random.Random(6)
     for _ in range(200):
