@@ -81,13 +81,23 @@ def clock_disagreement(history: DataFrame, offset: str = LOCAL_OFFSET) -> DataFr
 
 
 def snapshot_sizes(history: DataFrame) -> DataFrame:
-    """Rows, distinct rows, car parks and (car park, lot type) slots of every snapshot."""
-    slot = F.when(F.col("CarParkID").isNotNull(), F.struct("CarParkID", "LotType"))
-    return history.groupBy("snapshot_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct(*READING_COLUMNS)).alias("n_distinct_rows"),
-        F.count_distinct("CarParkID").alias("n_car_parks"),
-        F.count_distinct(slot).alias("n_slots"),
+    """Rows, distinct rows, car parks and (car park, lot type) slots of every snapshot.
+
+    The readings are shuffled once, by snapshot and car park. Rows, slots and car parks are then
+    counted one after the other where they lie.
+    """
+    dealt = history.select("snapshot_id", *READING_COLUMNS).repartition("snapshot_id", "CarParkID")
+    rows = dealt.groupBy("snapshot_id", *READING_COLUMNS).agg(F.count("*").alias("n"))
+    slots = rows.groupBy("snapshot_id", "CarParkID", "LotType").agg(F.sum("n").alias("n"), F.count("*").alias("n_distinct"))
+    car_parks = slots.groupBy("snapshot_id", "CarParkID").agg(
+        F.sum("n").alias("n"), F.sum("n_distinct").alias("n_distinct"), F.count("*").alias("n_slots")
+    )
+    named = F.col("CarParkID").isNotNull()
+    return car_parks.groupBy("snapshot_id").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum("n_distinct").alias("n_distinct_rows"),
+        F.count_if(named).alias("n_car_parks"),
+        F.sum(F.when(named, F.col("n_slots")).otherwise(0)).alias("n_slots"),
     )
 
 
