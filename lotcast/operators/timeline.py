@@ -100,7 +100,8 @@ def latest_at_or_before(
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     events = events.withColumn("_in", F.max(key).over(upto))
-    last_per_period = events.where(F.col(marker) == 0).groupBy(PERIOD).agg(F.max(key).alias("_last"))
+    # Periods without a right row need a row too, to carry the latest one of earlier periods.
+    last_per_period = events.groupBy(PERIOD).agg(F.max(key).alias("_last"))
     before = Window.orderBy(PERIOD).rowsBetween(Window.unboundedPreceding, -1)
     carried = last_per_period.select(PERIOD, F.max("_last").over(before).alias("_prev"))
     hits = events.where(F.col(marker) == 1).join(broadcast_if_small(carried), PERIOD, "left")
