@@ -18,7 +18,9 @@ def _inputs(spark: SparkSession, root: str):
 
 def results_avail(spark: SparkSession, root: str) -> DataFrame:
     """Newest readings beside the prediction in force when they were captured."""
-    return results.results_avail(*_inputs(spark, root))
+    final, published, _ = _inputs(spark, root)
+    # Without the manifest's list, only the version in force for the newest snapshot is looked at.
+    return results.results_avail(final, published)
 
 
 def results_history(spark: SparkSession, root: str) -> DataFrame:
@@ -28,12 +30,12 @@ def results_history(spark: SparkSession, root: str) -> DataFrame:
 
 def error_by_development(spark: SparkSession, root: str) -> DataFrame:
     """Prediction error per development for the newest snapshot."""
-    return results.error_summary(results.results_avail(*_inputs(spark, root)), "Development")
+    return results.error_summary(results_avail(spark, root), "Development")
 
 
 def least_error_developments(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The developments whose predictions were closest to the newest readings."""
-    summary = results.error_summary(results.results_avail(*_inputs(spark, root)), "Development")
+    summary = results.error_summary(results_avail(spark, root), "Development")
     return results.least_error(summary, "Development", k)
 
 
