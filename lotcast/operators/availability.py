@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotcast.operators.joins import broadcast_if_small
 from lotcast.operators.reuse import materialize
 from lotcast.operators.spells import SLOT
 from lotcast.operators.timeline import dense_rank_desc
@@ -13,6 +14,8 @@ from lotcast.schemas import UNKNOWN
 EARTH_RADIUS = 6_371_000.0
 # Edges of the search cells in metres, one search for each. The last holds the whole earth.
 CELL_SIZES = [1e3 * 8**i for i in range(6)]
+# Places around a full car park that are asked for room before the search goes farther.
+NEIGHBOURS = 16
 PLACE_PATTERN = r"^([+-]?[0-9]+(?:\.[0-9]+)?) ([+-]?[0-9]+(?:\.[0-9]+)?)\z"
 
 
@@ -96,18 +99,49 @@ def with_cells(placed: DataFrame, size: float, reach: int) -> DataFrame:
     return placed.drop("x", "y", "z")
 
 
+def _search(asked: DataFrame, offered: DataFrame, keys: list[str], size: float) -> DataFrame:
+    """Pairs of a place asked about and one offered in the cells around it, with ``distance_m``."""
+    near = with_cells(asked, size, 1).join(with_cells(offered, size, 0), [*keys, "cell_x", "cell_y", "cell_z"])
+    return near.withColumn("distance_m", distance(*[F.col(c) for c in ("lat", "lon", "to_lat", "to_lon")]))
+
+
+def nearest_places(asked: DataFrame, offered: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
+    """For each place asked about, the ``n`` nearest places offered for its lot type and any as near as the last.
+
+    ``reach`` is the distance up to which a place's list is complete.
+    """
+    place = ["LotType", "lat", "lon"]
+    own, found = Window.partitionBy(*place), None
+    for size in CELL_SIZES:
+        near = _search(asked, offered, ["LotType"], size).where(F.col("distance_m") < size * (1 - 1e-9))
+        near = near.withColumn("nth", F.rank().over(own.orderBy("distance_m"))).where(F.col("nth") <= n)
+        near = near.withColumns({"n_near": F.count("*").over(own), "reach": F.max("distance_m").over(own)})
+        if size == CELL_SIZES[-1]:
+            near = near.withColumn("reach", F.when(F.col("n_near") < n, F.lit(float("inf"))).otherwise(F.col("reach")))
+        else:
+            near = near.where(F.col("n_near") >= n)
+        settled = materialize(near.select(*place, "to_lat", "to_lon", "distance_m", "reach"))
+        found = settled if found is None else found.unionByName(settled)
+        asked = materialize(asked.join(settled.select(*place).distinct(), place, "anti"))
+        if asked.isEmpty():
+            break
+    return found
+
+
 def nearest_free_car_park(final: DataFrame) -> DataFrame:
     """For every snapshot and slot full in it, the nearest other car park with room for that lot type.
 
-    Full slots look for room in the cells around them, first in small ones. What is found within
-    one cell's width is the nearest; the other slots look again in larger cells. Readings without
+    Car parks stay where they are, so the nearest places of each are found once for all snapshots, and
+    a full slot only asks which of these have room. Where none has, the slot looks through the cells
+    around it, first small ones. What is found within one cell's width is the nearest. Readings without
     a usable place take no part, and a slot without any alternative keeps its row with nulls.
     """
     slot = ["snapshot_id", *SLOT]
-    named = final.where(F.col("CarParkID").isNotNull())
-    decks = named.groupBy(
-        "snapshot_id", F.col("CarParkID").alias("car_park_id"), F.upper("LotType").alias("LotType"), "Location"
-    ).agg(F.max("AvailableLots").alias("lots"))
+    named = final.where(F.col("CarParkID").isNotNull()).select(
+        "snapshot_id", F.col("CarParkID").alias("car_park_id"), F.upper("LotType").alias("LotType"), "Location", "AvailableLots"
+    )
+    # Every key up to the full slots begins with the snapshot, so this is the only shuffle before them.
+    decks = named.repartition("snapshot_id").groupBy(*slot, "Location").agg(F.max("AvailableLots").alias("lots"))
     decks = decks.withColumn("most", F.max("lots").over(Window.partitionBy(*slot)))
     decks = materialize(with_place(decks).drop("Location"))
     full = decks.where("most <= 0")
@@ -115,17 +149,25 @@ def nearest_free_car_park(final: DataFrame) -> DataFrame:
         "snapshot_id", "LotType", F.col("car_park_id").alias("alternative_id"), F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), *"xyz"
     )
 
+    left = full.where("lon IS NOT NULL").select(*slot, "lat", "lon", *"xyz")
+    places = [df.drop("snapshot_id", "car_park_id", "alternative_id").distinct() for df in (left, free)]
+    around = nearest_places(*map(materialize, places))
+    asked = left.drop(*"xyz").join(broadcast_if_small(around), ["LotType", "lat", "lon"])
+    seen = asked.join(free.drop(*"xyz"), ["snapshot_id", "LotType", "to_lat", "to_lon"], "left")
+    with_room = F.when(F.col("alternative_id").isNotNull(), F.struct("distance_m", "alternative_id"))
+    best = seen.groupBy(*slot).agg(F.min(with_room).alias("best"), F.min("reach").alias("reach"))
+    found = materialize(best.where(F.col("best.distance_m") <= F.col("reach")).drop("reach"))
+
     # Slots without room anywhere else are not looked for, so every search ends with a find.
-    somewhere = free.select("snapshot_id", "LotType").distinct()
-    left = full.where("lon IS NOT NULL").join(somewhere, ["snapshot_id", "LotType"], "semi").select(*slot, "lat", "lon", *"xyz")
-    found = None
+    group = ["snapshot_id", "LotType"]
+    left = materialize(left.join(found, slot, "anti"))
+    free = materialize(free.join(broadcast_if_small(left.select(*group).distinct()), group, "semi"))
+    left = left.join(free.select(*group).distinct(), group, "semi")
     for size in CELL_SIZES:
-        near = with_cells(left, size, 1).join(with_cells(free, size, 0), ["snapshot_id", "LotType", "cell_x", "cell_y", "cell_z"])
-        metres = distance(*[F.col(c) for c in ("lat", "lon", "to_lat", "to_lon")]).alias("distance_m")
-        best = near.groupBy(*slot).agg(F.min(F.struct(metres, "alternative_id")).alias("best"))
-        settled = materialize(best.where(F.col("best.distance_m") < size * (1 - 1e-9)))
-        found = settled if found is None else found.unionByName(settled)
-        left = materialize(left.join(settled, slot, "anti"))
         if left.isEmpty():
             break
+        best = _search(left, free, group, size).groupBy(*slot).agg(F.min(F.struct("distance_m", "alternative_id")).alias("best"))
+        settled = materialize(best.where(F.col("best.distance_m") < size * (1 - 1e-9)))
+        found = found.unionByName(settled)
+        left = materialize(left.join(settled, slot, "anti"))
     return full.select(*slot).distinct().join(found, slot, "left").select(*slot, "best.alternative_id", "best.distance_m")

@@ -46,6 +46,24 @@ def test_nearest_room_across_the_date_line_and_without_any(spark):
     assert found["s1", "D"][0] == "C" and found["s1", "D"][1] > 1e7
 
 
+def test_places_around_are_listed_once_and_searches_go_on_beyond_them(spark):
+    n = availability.NEIGHBOURS
+    # A row of car parks, one every 11 metres. At 1 all but the last are full, at 2 all but the second.
+    row = [(f"P{i:02}", "C", f"0.0 {i / 10_000:.4f}") for i in range(n + 5)]
+    rows = [(*at(1), *park, int(park is row[-1])) for park in row] + [(*at(2), *park, int(park is not row[1])) for park in row]
+    # The second place of P00 is far from all others but one, which is free and nearer than the end of the row.
+    rows += [(*at(1), "P00", "C", "1.0 0.0", 0), (*at(1), "Q", "C", "1.0 0.0001", 1)]
+    readings = spark.createDataFrame(rows, SCHEMA)
+    got = {(r["snapshot_id"], r["car_park_id"]): r["alternative_id"] for r in availability.nearest_free_car_park(readings).collect()}
+    assert got == {("s1", park[0]): row[-1][0] for park in row[1:-1]} | {("s1", "P00"): "Q", ("s2", "P01"): "P00"}
+
+    placed = availability.with_place(readings).select("LotType", "lat", "lon", *"xyz").distinct()
+    offered = placed.withColumnsRenamed({"lat": "to_lat", "lon": "to_lon"})
+    lists = availability.nearest_places(placed, offered).groupBy("lat", "lon").count().collect()
+    # Two places can be equally near, so a list may be one longer.
+    assert len(lists) == n + 7 and {r["count"] for r in lists} <= {n, n + 1}
+
+
 def test_names_return_files_that_land_later(spark, scratch_dir):
     readings = readings_frame(spark)
     last = readings.agg({"snapshot_id": "max"}).first()[0]
