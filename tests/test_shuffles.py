@@ -27,6 +27,12 @@ def test_the_baseline_shuffles_the_readings_once(spark):
     assert _plan(errors).count("Exchange ") == 2
 
 
+def test_more_readings_are_labelled_by_more_tasks(spark, monkeypatch):
+    final = final_frame(spark).checkpoint()
+    monkeypatch.setattr(backtest, "READINGS_PER_TASK", 1)
+    assert backtest.with_known_labels(final).rdd.getNumPartitions() == final.count()
+
+
 def test_many_predictions_are_sorted_and_not_broadcast(spark):
     final = final_frame(spark).checkpoint()
     published = final.select(
