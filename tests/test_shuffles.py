@@ -2,9 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from lotcast.operators import backtest, catalog
+from lotcast.operators import backtest, catalog, replay
 from lotcast.operators.results import compare_with_predictions
-from lotcast.schemas import GRAIN
+from lotcast.schemas import GRAIN, PROFILE
 from tests.fixtures import final_frame
 
 
@@ -44,3 +44,12 @@ def test_many_predictions_are_sorted_and_not_broadcast(spark):
     assert sorted(map(str, few.select(columns).collect())) == sorted(map(str, many.select(columns).collect()))
     # The version was published days before, and one reading of its five daily rows has no lots.
     assert many.where("prediction_error IS NOT NULL").count() == 6
+
+
+def test_training_sets_are_gathered_before_their_rows_multiply(spark):
+    changes = replay.daily_changes(final_frame(spark).where("AvailableLots IS NOT NULL").withColumn("seen", F.lit(0).cast("long"))).checkpoint()
+    decided = spark.createDataFrame([(0, "2024-01-08", "wee"), (1, "2024-01-01", "noon")], "tick long, cell_date string, cell_bucket string")
+    runs = decided.withColumn("run", F.col("tick"))
+    sets = replay.training_sets(changes, decided.union(spark.createDataFrame([(-1, None, None)], decided.schema)), runs)
+    assert "Exchange" not in _plan(sets).split("Generate explode")[0]
+    assert sets.count() == sets.select("run", *PROFILE).distinct().count()
