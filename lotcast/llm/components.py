@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotcast.llm.storage import store
+from lotcast.llm.storage import shuffled, store
 
 
 def _star(edges: DataFrame, smaller_only: bool) -> DataFrame:
@@ -16,11 +16,11 @@ def _star(edges: DataFrame, smaller_only: bool) -> DataFrame:
     """
     if smaller_only:
         lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-        moved = edges.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        moved = edges.join(shuffled(lowest), "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
     else:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        moved = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        moved = both.join(shuffled(lowest), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.where("a > b").distinct()
 
 

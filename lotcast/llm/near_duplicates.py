@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotcast.llm.components import connected_components
-from lotcast.llm.storage import store
+from lotcast.llm.storage import shuffled, store
 from lotcast.llm.text_blocks import hash_words, mix, shingles, text_blocks
 
 SHINGLE_WORDS = 5
@@ -135,7 +135,7 @@ def text_digest(text: Column) -> Column:
 def shingle_table(documents: DataFrame, digests: DataFrame) -> DataFrame:
     """``(digest, shingles)`` of the texts whose digest is in ``digests``, one row for each."""
     text = F.coalesce("text", F.lit(""))
-    chosen = documents.select(text_digest(text).alias("digest"), text.alias("text")).join(digests, "digest", "semi")
+    chosen = documents.select(text_digest(text).alias("digest"), text.alias("text")).join(shuffled(digests), "digest", "semi")
     sets = F.arrow_udf(shingle_sets, "array<int>")(F.lower("text"))
     return chosen.select("digest", sets.alias("shingles")).groupBy("digest").agg(F.first("shingles").alias("shingles"))
 
@@ -145,7 +145,7 @@ def verify(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     left = sets.select(F.col("digest").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("digest").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
-    compared = pairs.join(left, "a").join(right, "b").withColumn("common", common)
+    compared = pairs.join(shuffled(left), "a").join(shuffled(right), "b").withColumn("common", common)
     return compared.where(
         F.col("common") >= similarity * (F.size("of_a") + F.size("of_b") - F.col("common"))
     ).select("a", "b")
@@ -184,13 +184,14 @@ def link_groups(links: DataFrame, sets: DataFrame, similarity: float) -> DataFra
 
     groups = connected_components(links).withColumnRenamed("node", "digest")
     rare = sets.select("digest", F.size("shingles").alias("size"), F.arrow_udf(rarest, "array<int>")("shingles").alias("rare"))
-    rare = rare.join(groups, "digest", "left").withColumn("group", F.coalesce("component", "digest"))
+    rare = rare.join(shuffled(groups), "digest", "left").withColumn("group", F.coalesce("component", "digest"))
     places = store(rare.select("digest", "size", "group", F.explode("rare").alias("shingle")))
     between = places.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    places = store(places.join(between.select("shingle"), "shingle", "semi"))
+    places = store(places.join(shuffled(between.select("shingle")), "shingle", "semi"))
     of_a, of_b = (places.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("group", "digest", "size")]) for side in "ab")
-    meeting = of_a.select("shingle", "group_a").distinct().join(of_b.select("shingle", "group_b").distinct(), "shingle")
-    pairs = meeting.where("group_a < group_b").join(of_a, ["shingle", "group_a"]).join(of_b, ["shingle", "group_b"])
+    meeting = of_a.select("shingle", "group_a").distinct().join(shuffled(of_b.select("shingle", "group_b").distinct()), "shingle")
+    pairs = meeting.where("group_a < group_b")
+    pairs = pairs.join(shuffled(of_a), ["shingle", "group_a"]).join(shuffled(of_b), ["shingle", "group_b"])
     pairs = pairs.where(F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b"))
     return store(verify(pairs.select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct(), sets, similarity))
 
@@ -207,23 +208,24 @@ def link_buckets(members: DataFrame, sets: DataFrame, similarity: float) -> Data
     """
     bucket = ["band", "key"]
     sizes = members.groupBy(bucket).agg(F.count("*").alias("size")).where("size > 1")
-    shared = members.join(sizes, bucket)
+    shared = members.join(shuffled(sizes), bucket)
     central = shared.groupBy("digest").agg(F.sum("size").alias("centrality"))
-    left = store(shared.drop("size").join(central, "digest"))
+    left = store(shared.drop("size").join(shuffled(central), "digest"))
     links, seats = None, SEATS
     while True:
         seat = F.pmod(F.xxhash64("digest"), F.lit(seats)).alias("seat")
         elected = left.groupBy(*bucket, seat).agg(F.max(F.struct("centrality", "digest")).alias("top"))
-        facing = left.withColumnRenamed("digest", "b").join(elected.select(*bucket, F.col("top.digest").alias("a")), bucket)
+        elected = elected.select(*bucket, F.col("top.digest").alias("a"))
+        facing = left.withColumnRenamed("digest", "b").join(shuffled(elected), bucket)
         pairs = facing.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = store(verify(pairs, sets, similarity))
         links = found if links is None else links.union(found)
         if found.isEmpty():
             return links.union(link_groups(links, sets, similarity))
         both = found.union(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        settled = facing.join(both, ["a", "b"], "semi").unionByName(facing.where("a = b"))
+        settled = facing.join(shuffled(both), ["a", "b"], "semi").unionByName(facing.where("a = b"))
         settled = settled.select(*bucket, F.col("b").alias("digest")).distinct()
-        left = store(left.join(settled, [*bucket, "digest"], "anti"))
+        left = store(left.join(shuffled(settled), [*bucket, "digest"], "anti"))
         seats *= SEAT_GROWTH
 
 
@@ -238,7 +240,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
     signed = signed.groupBy("digest").agg(F.first("keys").alias("keys"))
     members = store(signed.select("digest", F.posexplode("keys").alias("band", "key")))
     repeated = members.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1").drop("size")
-    members = store(members.join(repeated, ["band", "key"]))
+    members = store(members.join(shuffled(repeated), ["band", "key"]))
     sets = store(shingle_table(documents, members.select("digest").distinct()))
     groups = connected_components(link_buckets(members, sets, similarity))
     return groups.select(F.col("node").alias("digest"), F.col("component").alias("group"))
@@ -251,7 +253,7 @@ def keep_one_of_each(documents: DataFrame, similarity: float = SIMILARITY) -> Da
     """
     keyed = store(documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")))
     groups = near_duplicate_groups(keyed.select("row.text"), similarity)
-    named = keyed.select("key", "row.doc_id", text_digest(F.col("row.text")).alias("digest")).join(groups, "digest", "left")
+    named = keyed.select("key", "row.doc_id", text_digest(F.col("row.text")).alias("digest")).join(shuffled(groups), "digest", "left")
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
     first = named.groupBy(F.coalesce("group", "digest").alias("group")).agg(F.min(rank).alias("first"))
     return keyed.join(first.select("first.key"), "key", "semi").select("row.*")
@@ -265,7 +267,7 @@ def group_documents(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     every id is null has a null ``group_id``.
     """
     groups = near_duplicate_groups(documents, similarity)
-    named = documents.select("doc_id", text_digest(F.col("text")).alias("digest")).join(groups, "digest", "left")
+    named = documents.select("doc_id", text_digest(F.col("text")).alias("digest")).join(shuffled(groups), "digest", "left")
     named = store(named.select("doc_id", "digest", F.coalesce("group", "digest").alias("group")))
     lowest = named.groupBy("group").agg(F.min("doc_id").alias("group_id"))
-    return named.join(lowest, "group").select("doc_id", "digest", "group_id")
+    return named.join(shuffled(lowest), "group").select("doc_id", "digest", "group_id")

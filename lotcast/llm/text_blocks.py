@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 INVERSE_BASE = pow(BASE, -1, 1 << 64)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from lotcast.llm import decontamination, near_duplicates, repeated_passages
 from lotcast.llm.components import connected_components
+from lotcast.llm.storage import store
 from lotcast.llm.text_blocks import hash_words, text_blocks
 
 SCHEMA = "doc_id long, text string, key string, digest string, spans string"
@@ -96,6 +97,15 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert len(got) == 4 and {(None, a), (5, d), (3, c + " end")} < set(got)
 
 
+def test_stored_tables_are_never_gathered_for_a_join(spark):
+    # Made-up pairs: their compressed files are far smaller than their rows.
+    sets = store(spark.range(3).select(F.unhex(F.md5(F.col("id").cast("string"))).alias("digest"), F.sequence(F.lit(1), F.lit(9)).alias("shingles")))
+    pairs = store(sets.select(F.col("digest").alias("a")).crossJoin(sets.select(F.col("digest").alias("b"))).where("a < b"))
+    found = near_duplicates.verify(pairs, sets, 0.8)
+    assert found.count() == 3
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.group_documents(documents(spark, ["a"]).limit(0)).count() == 0
 
