@@ -11,10 +11,11 @@ MAX_FILE_AGE = "1000000d"
 
 
 def stream_landed_readings(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed rows as a stream, one ``snapshot_file=<name>`` folder of Parquet per snapshot.
+    """Landed rows as a stream of Parquet files, each with all rows of one or more snapshots.
 
-    Files are taken oldest first, so snapshots arrive in landing order; a snapshot is
-    one file and so always arrives whole in one micro-batch.
+    ``snapshot_file`` is a column of the files, or names the folder of each snapshot's own file.
+    Files are taken oldest first, so snapshots arrive in landing order; a file always arrives
+    whole in one micro-batch.
     """
     reader = spark.readStream.schema(LOT_READINGS_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
